@@ -17,12 +17,14 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from orderflow.context import RunContext
 from orderflow.functions.expressions import surrogate_key, surrogate_key_text
 from orderflow.operators import marts, quality
 from orderflow.plans import audits
-from orderflow.plans.staging import LATEST_ORDER_RANK, STAGED, stage_orders_latest, stage_table
+from orderflow.plans import staging
+from orderflow.plans.staging import STAGED, stage_table
 from orderflow.plans.two_runs import TwoRunLoad
 from orderflow.schemas import (
     AUDIT_DETAIL_COLUMNS,
@@ -83,11 +85,11 @@ def stage_payments(spark: SparkSession, folder: str) -> DataFrame:
     return _staged_after_two_runs(spark, folder, "raw_payment_src")
 
 
-def stage_orders_latest_job(spark: SparkSession, folder: str) -> DataFrame:
+def stage_orders_latest(spark: SparkSession, folder: str) -> DataFrame:
     """Staged orders keeping only each order's latest version."""
     store, raw = workspace(spark), RawTables.load(spark, folder)
-    stage_orders_latest(store, raw, FIRST_LOAD_UPTO)
-    return stage_orders_latest(store, raw, None).select(*staged_columns("raw_order_src"))
+    staging.stage_orders_latest(store, raw, FIRST_LOAD_UPTO)
+    return staging.stage_orders_latest(store, raw, None).select(*staged_columns("raw_order_src"))
 
 
 def incremental_lookback_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -297,3 +299,227 @@ def staging_batch_replay(spark: SparkSession, folder: str) -> DataFrame:
     from orderflow.plans.nightly import replay_staging
 
     return replay_staging(workspace(spark), RawTables.load(spark, folder))
+
+
+# ---- reconciliation --------------------------------------------------------------
+
+SOURCE_EXTRACT = "consistency_src_fct_order_analytics"
+TARGET_EXTRACT = "consistency_tgt_fct_order_analytics"
+
+
+def _extracts(load: TwoRunLoad) -> tuple[DataFrame, DataFrame]:
+    """Both consistency extracts, stored as named snapshots and read back."""
+    src = load._cache.get(SOURCE_EXTRACT)
+    if src is None:
+        src = load._cache[SOURCE_EXTRACT] = load.store.write(SOURCE_EXTRACT, load.source_extract())
+    tgt = load._cache.get(TARGET_EXTRACT)
+    if tgt is None:
+        tgt = load._cache[TARGET_EXTRACT] = load.store.write(TARGET_EXTRACT, load.publish_fact().select(*FACT_COLUMNS))
+    return src, tgt
+
+
+def recon_source_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact recomputed with 110% gross everywhere, stored as the source extract."""
+    return _extracts(two_run_load(spark, folder))[0]
+
+
+def recon_target_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """Snapshot of the published fact, stored as the target extract."""
+    return _extracts(two_run_load(spark, folder))[1]
+
+
+def _compare(load: TwoRunLoad) -> tuple[DataFrame, DataFrame]:
+    from orderflow.operators.reconcile import keyed_compare
+
+    src, tgt = _extracts(load)
+    return keyed_compare(src, tgt.drop("fct_order_sk"), RECON_KEYS, RECON_VALUES), tgt
+
+
+def recon_keyed_compare(spark: SparkSession, folder: str) -> DataFrame:
+    return _compare(two_run_load(spark, folder))[0]
+
+
+def recon_audit_header(spark: SparkSession, folder: str) -> DataFrame:
+    from orderflow.operators.reconcile import compare_header
+
+    load = two_run_load(spark, folder)
+    diffs, tgt = _compare(load)
+    return compare_header(diffs, tgt, RECON_KEYS, _audit_context(load))
+
+
+def delimited_extract_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the source extract as '|' records by the key and value layouts
+    and read them back with declared types."""
+    from orderflow.schemas import FACT
+    from orderflow.sources.delimited import read_records, write_records
+
+    load = two_run_load(spark, folder)
+    src, _ = _extracts(load)
+    base = f"{load.store.root}/{SOURCE_EXTRACT}_records"
+    write_records(src, f"{base}/data", f"{base}/rejects", RECON_KEYS, RECON_VALUES)
+    layout = StructType([FACT[c] for c in RECON_KEYS + RECON_VALUES])
+    return read_records(spark, f"{base}/data", layout).select(*[c for c in FACT_COLUMNS if c != "fct_order_sk"])
+
+
+# ---- reports over the fact ---------------------------------------------------------
+
+def _fact(spark: SparkSession, folder: str) -> DataFrame:
+    return two_run_load(spark, folder).fact(2)
+
+
+def value_segment_counts(spark: SparkSession, folder: str) -> DataFrame:
+    from orderflow.operators.analytics import value_segment_counts as report
+
+    return report(two_run_load(spark, folder).staged("raw_order_item_src"))
+
+
+def revenue_impact_summary(spark: SparkSession, folder: str) -> DataFrame:
+    from orderflow.operators.analytics import revenue_impact_summary as report
+
+    return report(_fact(spark, folder))
+
+
+def revenue_by_country_month(spark: SparkSession, folder: str) -> DataFrame:
+    from orderflow.operators.analytics import revenue_by_country_month as report
+
+    return report(_fact(spark, folder))
+
+
+def daily_order_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    from orderflow.operators.analytics import daily_order_revenue as report
+
+    return report(_fact(spark, folder))
+
+
+def channel_payment_mix(spark: SparkSession, folder: str) -> DataFrame:
+    from orderflow.operators.analytics import channel_payment_mix as report
+
+    return report(_fact(spark, folder))
+
+
+def customer_order_totals(spark: SparkSession, folder: str) -> DataFrame:
+    from orderflow.operators.analytics import customer_order_totals as report
+
+    return report(_fact(spark, folder))
+
+
+def top_products_by_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    from orderflow.operators.analytics import top_products_by_revenue as report
+
+    return report(_fact(spark, folder))
+
+
+def failed_payment_rate_by_mode(spark: SparkSession, folder: str) -> DataFrame:
+    from orderflow.operators.analytics import failed_payment_rate_by_mode as report
+
+    return report(_fact(spark, folder))
+
+
+def pay_latency_stats_by_channel(spark: SparkSession, folder: str) -> DataFrame:
+    from orderflow.operators.analytics import pay_latency_stats_by_channel as report
+
+    return report(_fact(spark, folder))
+
+
+def pay_latency_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
+    from orderflow.operators.analytics import pay_latency_quantiles_approx as report
+
+    return report(_fact(spark, folder))
+
+
+def distinct_customers_per_country_approx(spark: SparkSession, folder: str) -> DataFrame:
+    from orderflow.operators.analytics import distinct_customers_per_country_approx as report
+
+    return report(_fact(spark, folder))
+
+
+def heavy_hitter_products_approx(spark: SparkSession, folder: str) -> DataFrame:
+    from orderflow.operators.analytics import heavy_hitter_products
+
+    return heavy_hitter_products(RawTables.load(spark, folder).items)
+
+
+# ---- integrity -------------------------------------------------------------------
+
+def referential_orphans(spark: SparkSession, folder: str) -> DataFrame:
+    from orderflow.operators.integrity import referential_orphans as report
+
+    raw = RawTables.load(spark, folder)
+    return report(raw.customers, raw.orders, raw.items, raw.payments)
+
+
+def fact_key_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    from orderflow.operators.integrity import fact_key_collisions as report
+
+    return report(_fact(spark, folder))
+
+
+def duplicate_fact_keys(spark: SparkSession, folder: str) -> DataFrame:
+    from orderflow.operators.integrity import duplicate_fact_keys as report
+
+    return report(_fact(spark, folder))
+
+
+def payment_fanout_orders(spark: SparkSession, folder: str) -> DataFrame:
+    from orderflow.operators.integrity import payment_fanout_orders as report
+
+    return report(two_run_load(spark, folder).staged("raw_payment_src"))
+
+
+def unpaid_orders_missing_from_sales(spark: SparkSession, folder: str) -> DataFrame:
+    from orderflow.operators.integrity import unpaid_orders_missing_from_sales as report
+
+    load = two_run_load(spark, folder)
+    return report(load.fact(2), load.rollup(2))
+
+
+# ---- raw-table profiles ------------------------------------------------------------
+
+def raw_column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    from orderflow.operators.profiling import column_profile
+
+    out = None
+    for name, df in RawTables.load(spark, folder).by_name().items():
+        p = column_profile(df, name)
+        out = p if out is None else out.unionByName(p)
+    return out
+
+
+def batch_delivery_profile(spark: SparkSession, folder: str) -> DataFrame:
+    from orderflow.operators.profiling import batch_delivery_profile as report
+
+    raw = RawTables.load(spark, folder)
+    return report(raw.by_name(), raw.batches)
+
+
+def order_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    from orderflow.operators.profiling import order_status_transitions as report
+
+    return report(RawTables.load(spark, folder).orders)
+
+
+def late_rows_skipped(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw rows after the first load that the strict time filter never stages."""
+    from orderflow.operators.incremental import high_water_mark
+    from orderflow.operators.profiling import late_rows_skipped as report
+
+    load = two_run_load(spark, folder)
+    out = None
+    for name in ("raw_customer_src", "raw_order_src", "raw_order_item_src"):
+        _, mark = high_water_mark(load.staged(name, 1))
+        part = report(load.raw.by_name()[name], name, FIRST_LOAD_UPTO, mark)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def raw_unloadable_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantine list of rows the incremental loads cannot place, written
+    beside the staged tables."""
+    from orderflow.operators.profiling import unloadable_rows
+
+    store, raw = workspace(spark), RawTables.load(spark, folder)
+    out = None
+    for name, df in raw.by_name().items():
+        part = unloadable_rows(df, name)
+        out = part if out is None else out.unionByName(part)
+    return store.write("raw_quarantine", out)
