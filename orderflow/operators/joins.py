@@ -20,13 +20,22 @@ MAX_BROADCAST_ROWS = 2_000_000
 
 
 def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE) -> list:
-    """Values of ``key`` that may hold ``share`` or more of the rows.
+    """Values of ``key`` holding at least ``share`` of the rows.
 
-    Frequent items has no false negatives and returns at most ``1 / share``
-    candidates, so the list is bounded whatever the data size.
+    Spark's frequent-items sketch has no false negatives and proposes at most
+    ``1 / share`` candidates, so the list is bounded whatever the data size.
+    One more pass counts every candidate exactly (a single row of
+    conditional counts) and drops the false positives.
     """
-    row = df.select(key).filter(F.col(key).isNotNull()).stat.freqItems([key], support=share).first()
-    return [v for v in (row[0] or []) if v is not None] if row else []
+    keys = df.select(key)
+    row = keys.filter(F.col(key).isNotNull()).stat.freqItems([key], support=share).first()
+    candidates = [v for v in (row[0] or []) if v is not None] if row else []
+    if not candidates:
+        return []
+    counts = keys.agg(F.count(F.lit(1)).alias("_n"),
+                      *[F.count_if(F.col(key) == F.lit(c)).alias(f"_c{i}") for i, c in enumerate(candidates)]).first()
+    total = counts["_n"]
+    return [c for i, c in enumerate(candidates) if counts[f"_c{i}"] >= share * total]
 
 
 def hot_key_join(large: DataFrame, small: DataFrame, key: str, how: str = "inner",

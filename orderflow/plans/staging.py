@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -55,9 +56,14 @@ def stage_table(store: TableStore, raw: RawTables, raw_name: str, upto: int | No
     return StageOutcome(raw_name, visible, step.loaded, stored)
 
 
-def stage_all(store: TableStore, raw: RawTables, upto: int | None) -> dict[str, StageOutcome]:
-    """One staging run of all four tables."""
-    return {name: stage_table(store, raw, name, upto) for name in STAGED}
+def stage_all(store: TableStore, raw: RawTables, upto: int | None,
+              names: list[str] | None = None) -> dict[str, StageOutcome]:
+    """One staging run of the four tables.  The tables are independent, so
+    their loads are submitted as concurrent Spark jobs."""
+    names = names or list(STAGED)
+    with ThreadPoolExecutor(max_workers=len(names)) as pool:
+        futures = {name: pool.submit(stage_table, store, raw, name, upto) for name in names}
+        return {name: f.result() for name, f in futures.items()}
 
 
 def stage_orders_latest(store: TableStore, raw: RawTables, upto: int | None,

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from orderflow.operators import marts
-from orderflow.plans.staging import STAGED, StageOutcome, stage_table
+from orderflow.plans.staging import STAGED, StageOutcome, stage_all, stage_table
 from orderflow.sources.raw import RawTables
 from orderflow.sources.store import TableStore
 
@@ -44,6 +44,11 @@ class TwoRunLoad:
         return self.stage(raw_name, run).stored
 
     def staged_all(self, run: int = 2) -> dict[str, DataFrame]:
+        """All four staged tables after ``run``; missing loads run concurrently."""
+        for r in range(1, run + 1):
+            todo = [n for n in STAGED if (n, r) not in self._stages]
+            if todo:
+                self._stages.update({(n, r): o for n, o in stage_all(self.store, self.raw, self.upto(r), todo).items()})
         return {name: self.staged(name, run) for name in STAGED}
 
     def _marts_inputs(self, run: int) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:

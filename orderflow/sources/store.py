@@ -6,11 +6,13 @@ and a table's content is defined by its commit log: a small Parquet log of
 ``(version, folder, mode)`` rows appended only after the data write succeeded.
 A failed or interrupted write therefore leaves the previous version readable,
 and a reader never sees half a write.  ``overwrite`` starts a new snapshot;
-``append`` adds a folder to the current one.  One writer per table is assumed.
+``append`` adds a folder to the current one.  One writer per table is assumed;
+different tables may be written from several threads at once.
 """
 
 from __future__ import annotations
 
+import threading
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -50,6 +52,7 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._logs: dict[str, list[tuple[int, str, str]]] = {}
+        self._lock = threading.Lock()
 
     @staticmethod
     def fresh(spark: SparkSession, parent: str, prefix: str = "orderflow") -> "TableStore":
@@ -99,10 +102,11 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(folder)
-        version = self.version(name) + 1
-        entry = self.spark.createDataFrame([(version, folder, mode)], _LOG_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(self._log_path(name))
-        self._logs.setdefault(name, []).append((version, folder, mode))
+        with self._lock:
+            version = self.version(name) + 1
+            entry = self.spark.createDataFrame([(version, folder, mode)], _LOG_SCHEMA)
+            entry.coalesce(1).write.mode("append").parquet(self._log_path(name))
+            self._logs.setdefault(name, []).append((version, folder, mode))
         return self.read(name, None if partition_by else df.schema)
 
     def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
