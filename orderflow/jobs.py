@@ -523,3 +523,29 @@ def raw_unloadable_rows(spark: SparkSession, folder: str) -> DataFrame:
         part = unloadable_rows(df, name)
         out = part if out is None else out.unionByName(part)
     return store.write("raw_quarantine", out)
+
+
+# ---- analyses ---------------------------------------------------------------------
+
+def duplicate_customer_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer ids linked, transitively, by a shared normalised email."""
+    from orderflow.operators.clusters import customer_clusters
+
+    return customer_clusters(RawTables.load(spark, folder).customers, workspace(spark))
+
+
+def payment_failure_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Failure probability of each held-out payment (``payment_id % 5 == 0``)."""
+    from orderflow.operators.model import payment_failure_scores
+
+    raw = RawTables.load(spark, folder)
+    return payment_failure_scores(raw.customers, raw.orders, raw.items, raw.payments)
+
+
+def order_revenue_forecast(spark: SparkSession, folder: str, days: int = 28) -> DataFrame:
+    """Daily realized revenue for the four weeks after the last batch run."""
+    from orderflow.operators.forecast import revenue_forecast
+
+    load = two_run_load(spark, folder)
+    last_run = load.raw.batches.agg(F.max("controlm_o_dt")).first()[0]
+    return revenue_forecast(load.fact(2), last_run + dt.timedelta(days=1), days)

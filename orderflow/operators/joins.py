@@ -39,15 +39,17 @@ def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE) -> list:
 
 
 def hot_key_join(large: DataFrame, small: DataFrame, key: str, how: str = "inner",
-                 share: float = HOT_SHARE, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+                 share: float = HOT_SHARE, max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+                 hot: list | None = None) -> DataFrame:
     """``large.join(small, key, how)`` with hot keys of ``large`` split off.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti`` (``large``
     is the left side).  Without hot keys, or when the small side's rows for
     them exceed ``max_broadcast_rows``, this is the plain join, and adaptive
-    execution's skew handling remains the fallback.
+    execution's skew handling remains the fallback.  ``hot`` skips the
+    detection when the caller already knows the hot keys.
     """
-    hot = hot_keys(large, key, share)
+    hot = hot_keys(large, key, share) if hot is None else hot
     if not hot:
         return large.join(small, key, how)
     is_hot = F.col(key).isin(hot)
