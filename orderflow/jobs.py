@@ -549,3 +549,40 @@ def order_revenue_forecast(spark: SparkSession, folder: str, days: int = 28) ->
     load = two_run_load(spark, folder)
     last_run = load.raw.batches.agg(F.max("controlm_o_dt")).first()[0]
     return revenue_forecast(load.fact(2), last_run + dt.timedelta(days=1), days)
+
+
+# ---- streams -----------------------------------------------------------------------
+
+def _stream_run(spark: SparkSession, folder: str, name: str, table: str):
+    from orderflow.streaming import jobs as streams
+
+    store = workspace(spark)
+    # The glob matches the table whether it is one file or a folder of part files.
+    source = f"{folder.rstrip('/')}/{table}.parquet*"
+    return streams, store, source, f"{store.root}/_checkpoints/{name}"
+
+
+def stream_latest_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Current version of every order, from the order change rows read as a stream."""
+    streams, store, source, ckpt = _stream_run(spark, folder, "latest_orders", "raw_order_src")
+    return streams.latest_orders(spark, source, store, ckpt)
+
+
+def stream_payment_status_counts(spark: SparkSession, folder: str) -> DataFrame:
+    streams, store, source, ckpt = _stream_run(spark, folder, "payment_status_counts", "raw_payment_src")
+    return streams.payment_status_counts(spark, source, store, ckpt)
+
+
+def stream_dedup_payments(spark: SparkSession, folder: str) -> DataFrame:
+    streams, store, source, ckpt = _stream_run(spark, folder, "dedup_payments", "raw_payment_src")
+    return streams.dedup_payments(spark, source, store, ckpt)
+
+
+def stream_hourly_payments_windowed(spark: SparkSession, folder: str) -> DataFrame:
+    streams, store, source, ckpt = _stream_run(spark, folder, "hourly_payments", "raw_payment_src")
+    return streams.hourly_payments(spark, source, store, ckpt)
+
+
+def stream_stage_order_items(spark: SparkSession, folder: str) -> DataFrame:
+    streams, store, source, ckpt = _stream_run(spark, folder, "stage_order_items", "raw_order_item_src")
+    return streams.stage_order_items(spark, source, store, ckpt)
