@@ -36,7 +36,7 @@ from orderflow.schemas import (
     staged_columns,
 )
 from orderflow.sources.raw import RawTables
-from orderflow.sources.store import TableStore, shared_root
+from orderflow.sources.store import TableStore, literal_rows, shared_root
 
 FIRST_LOAD_UPTO = 20241202001
 AUDIT_BATCH = 20260202001
@@ -279,8 +279,8 @@ def audit_resume_after_stop(spark: SparkSession, folder: str) -> DataFrame:
 def audit_header_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Header keys of every batch and audited table: text, MD5 and 60-bit key."""
     batches = RawTables.load(spark, folder).batches.select("etl_nr")
-    tables = spark.createDataFrame([(quality.GROSS_RULE.target_table_nm,), (quality.SUM_RULE.target_table_nm,)],
-                                   "target_table_nm string")
+    tables = literal_rows(spark, [(quality.GROSS_RULE.target_table_nm,), (quality.SUM_RULE.target_table_nm,)],
+                          StructType.fromDDL("target_table_nm string"))
     keyed = batches.crossJoin(F.broadcast(tables))
     text = surrogate_key_text(F.col("etl_nr"), F.col("target_table_nm"))
     return keyed.select(

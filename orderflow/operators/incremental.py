@@ -33,18 +33,22 @@ def filter_newer(source: DataFrame, mark: dt.datetime | None, ts_col: str = "upd
     return source.filter(F.col(ts_col) > F.lit(cut).cast("timestamp_ntz"))
 
 
-def upsert_by_key(existing: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
+def upsert_by_key(existing: DataFrame, batch: DataFrame, keys: list[str], flag: str | None = None) -> DataFrame:
     """Remove every existing row whose key equals a batch row's key, then add
     all batch rows.  NULL keys match nothing, so such existing rows stay.
 
     The batch keys are reduced to distinct values before the anti join, so the
     shuffle carries one row per key; adaptive execution broadcasts them when
-    a small batch meets a large target.
+    a small batch meets a large target.  ``flag`` names an extra boolean
+    column that is true on the inserted rows.
     """
     cond = [F.col(k).isNotNull() for k in keys]
     batch_keys = batch.select(*keys).filter(_all(cond)).distinct()
     kept = existing.join(batch_keys, keys, "left_anti").select(*existing.columns)
-    return kept.unionByName(batch.select(*existing.columns))
+    added = batch.select(*existing.columns)
+    if flag:
+        kept, added = kept.withColumn(flag, F.lit(False)), added.withColumn(flag, F.lit(True))
+    return kept.unionByName(added)
 
 
 def _all(conds: list[Column]) -> Column:
@@ -62,34 +66,40 @@ class LoadStep:
     loaded: DataFrame
 
 
+def _all_new(visible: DataFrame, flag: str | None) -> DataFrame:
+    return visible.withColumn(flag, F.lit(True)) if flag else visible
+
+
 def incremental_load(visible: DataFrame, existing: DataFrame | None, key: str,
-                     ts_col: str = "updated_ts", lookback: dt.timedelta | None = None) -> LoadStep:
+                     ts_col: str = "updated_ts", lookback: dt.timedelta | None = None,
+                     flag: str | None = None) -> LoadStep:
     """Time-filtered keyed load.
 
     An absent or empty target takes every visible row.  Otherwise the
     candidates are visible rows strictly newer than the target's greatest
     non-null ``ts_col`` (less ``lookback``); existing rows with a candidate's
-    key are replaced by all candidates.
+    key are replaced by all candidates.  ``flag`` marks inserted rows (see
+    :func:`upsert_by_key`).
     """
     cols = existing.columns if existing is not None else visible.columns
     visible = visible.select(*cols)
     if existing is None:
-        return LoadStep(visible, visible)
+        return LoadStep(_all_new(visible, flag), visible)
     n, mark = high_water_mark(existing, ts_col)
     if n == 0:
-        return LoadStep(visible, visible)
+        return LoadStep(_all_new(visible, flag), visible)
     candidates = filter_newer(visible, mark, ts_col, lookback)
-    return LoadStep(upsert_by_key(existing, candidates, [key]), candidates)
+    return LoadStep(upsert_by_key(existing, candidates, [key], flag), candidates)
 
 
-def full_load(visible: DataFrame, existing: DataFrame | None, key: str) -> LoadStep:
+def full_load(visible: DataFrame, existing: DataFrame | None, key: str, flag: str | None = None) -> LoadStep:
     """Keyed load with no time filter: every visible row replaces the stored
     rows of its key, so changes that keep their old update time still load."""
     cols = existing.columns if existing is not None else visible.columns
     visible = visible.select(*cols)
     if existing is None:
-        return LoadStep(visible, visible)
-    return LoadStep(upsert_by_key(existing, visible, [key]), visible)
+        return LoadStep(_all_new(visible, flag), visible)
+    return LoadStep(upsert_by_key(existing, visible, [key], flag), visible)
 
 
 def latest_per_key(df: DataFrame, key: str, order: list[str]) -> DataFrame:

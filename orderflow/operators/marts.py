@@ -26,7 +26,7 @@ from orderflow.functions.expressions import (
     value_segment,
 )
 from orderflow.operators.incremental import upsert_by_key
-from orderflow.operators.joins import hot_key_join
+from orderflow.operators.joins import hot_key_join, hot_keys
 from orderflow.schemas import FACT_COLUMNS, SALES_COLUMNS
 
 TAX_RATE = "0.10"
@@ -54,10 +54,11 @@ def gross_amount(amount: str | Column, country: str | Column,
     return (plain if out is None else out.otherwise(plain)).cast("decimal(14,2)")
 
 
-def _orders_with_customers(orders: DataFrame, customers: DataFrame, order_cols: list[str]) -> DataFrame:
+def _orders_with_customers(orders: DataFrame, customers: DataFrame, order_cols: list[str],
+                           hot_customers: list | None = None) -> DataFrame:
     o = orders.select("customer_id", *order_cols)
     c = customers.select("customer_id", "customer_name", "country_code")
-    return hot_key_join(o, c, "customer_id", "inner")
+    return hot_key_join(o, c, "customer_id", "inner", hot=hot_customers)
 
 
 def order_timing(orders: DataFrame, payments: DataFrame) -> DataFrame:
@@ -73,10 +74,10 @@ def order_timing(orders: DataFrame, payments: DataFrame) -> DataFrame:
 
 
 def tax_and_gross(items: DataFrame, orders: DataFrame, customers: DataFrame,
-                  overrides: dict[str, str] | None = None) -> DataFrame:
+                  overrides: dict[str, str] | None = None, hot_customers: list | None = None) -> DataFrame:
     """Per line: tax, plain 110% gross, and gross with country overrides."""
     overrides = US_GROSS_OVERRIDE if overrides is None else overrides
-    oc = _orders_with_customers(orders, customers, ["order_id"])
+    oc = _orders_with_customers(orders, customers, ["order_id"], hot_customers)
     i = items.select("item_id", "order_id", "amount")
     return i.join(oc, "order_id").select(
         "item_id", "order_id", "country_code", "amount",
@@ -87,17 +88,20 @@ def tax_and_gross(items: DataFrame, orders: DataFrame, customers: DataFrame,
 
 
 def order_line_fact(orders: DataFrame, customers: DataFrame, items: DataFrame, payments: DataFrame,
-                    overrides: dict[str, str] | None = None, with_key: bool = True) -> DataFrame:
+                    overrides: dict[str, str] | None = None, with_key: bool = True,
+                    hot_customers: list | None = None) -> DataFrame:
     """The enriched order-line fact (22 columns, or 21 without the key).
 
     ``overrides`` defaults to the US 115% gross; pass ``{}`` for 110% gross
-    everywhere, as the independent recomputation does.
+    everywhere, as the independent recomputation does.  ``hot_customers``
+    skips hot-key detection when the caller already has the list.
     """
     overrides = US_GROSS_OVERRIDE if overrides is None else overrides
     oc = _orders_with_customers(
         orders.withColumnRenamed("created_ts", "order_created_ts").withColumnRenamed("updated_ts", "order_updated_ts"),
         customers,
         ["order_id", "order_date", "order_created_ts", "order_updated_ts", "order_status", "channel"],
+        hot_customers,
     )
     i = items.select("order_id", "product_code", "quantity", "unit_price", F.col("amount").alias("line_item_amount"))
     p = payments.select("order_id", "payment_ts", "payment_mode", "payment_status")
@@ -131,7 +135,7 @@ def order_line_fact(orders: DataFrame, customers: DataFrame, items: DataFrame, p
 
 
 def sales_rollup(orders: DataFrame, customers: DataFrame, items: DataFrame, payments: DataFrame,
-                 dedupe_payments: bool = False) -> DataFrame:
+                 dedupe_payments: bool = False, hot_customers: list | None = None) -> DataFrame:
     """Quantity and amount per order, customer and payment status, summed over
     the four-way inner join (payments joined before summing).
 
@@ -149,7 +153,7 @@ def sales_rollup(orders: DataFrame, customers: DataFrame, items: DataFrame, paym
     p = payments.groupBy("order_id", "payment_status").agg(F.count(F.lit(1)).alias("_n_p"))
     if dedupe_payments:
         p = p.withColumn("_n_p", F.lit(1).cast("long"))
-    oc = hot_key_join(o, c, "customer_id", "inner")
+    oc = hot_key_join(o, c, "customer_id", "inner", hot=hot_customers)
     joined = oc.join(i, "order_id").join(p, "order_id")
     mult = F.col("_n_o") * F.col("_n_c") * F.col("_n_p")
     return joined.select(
@@ -160,6 +164,12 @@ def sales_rollup(orders: DataFrame, customers: DataFrame, items: DataFrame, paym
     ).select(*SALES_COLUMNS)
 
 
+def hot_customers(orders: DataFrame) -> list:
+    """Customers holding a large share of the orders (bounded list), to share
+    between the joins of one run."""
+    return hot_keys(orders, "customer_id")
+
+
 def publish_by_key(existing: DataFrame | None, rebuild: DataFrame, keys: list[str]) -> DataFrame:
     """Upsert a rebuild into a published table on ``keys``: stored rows whose
     key occurs in the rebuild are replaced by all rebuild rows; rows gone from

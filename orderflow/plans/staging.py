@@ -6,7 +6,8 @@ import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from orderflow.operators.incremental import LoadStep, full_load, incremental_load, latest_load
 from orderflow.schemas import RAW_KEYS, staged_columns
@@ -25,6 +26,8 @@ TIME_FILTERED = ("raw_customer_src", "raw_order_src", "raw_order_item_src")
 # Tie-break of the latest-version order load, after updated_ts and etl_nr.
 LATEST_ORDER_RANK = ["updated_ts", "etl_nr", "order_status", "channel", "customer_id", "order_date", "created_ts"]
 
+_LOADED = "_loaded"
+
 
 @dataclass(frozen=True)
 class StageOutcome:
@@ -32,37 +35,47 @@ class StageOutcome:
     offered: DataFrame
     loaded: DataFrame
     stored: DataFrame
+    loaded_rows: int | None = None
+    stored_rows: int | None = None
 
 
 def load_step(raw_name: str, visible: DataFrame, existing: DataFrame | None,
-              lookback: dt.timedelta | None = None) -> LoadStep:
+              lookback: dt.timedelta | None = None, flag: str | None = None) -> LoadStep:
     """The load rule of one raw table: time-filtered upsert for customers,
     orders and lines; full upsert for payments."""
     visible = visible.select(*staged_columns(raw_name))
     key = RAW_KEYS[raw_name]
     if raw_name in TIME_FILTERED:
-        return incremental_load(visible, existing, key, "updated_ts", lookback)
-    return full_load(visible, existing, key)
+        return incremental_load(visible, existing, key, "updated_ts", lookback, flag)
+    return full_load(visible, existing, key, flag)
 
 
 def stage_table(store: TableStore, raw: RawTables, raw_name: str, upto: int | None,
-                lookback: dt.timedelta | None = None, table: str | None = None) -> StageOutcome:
+                lookback: dt.timedelta | None = None, table: str | None = None,
+                count: bool = False) -> StageOutcome:
     """Run one staging load for ``raw_name`` over the rows of batches up to
-    ``upto`` and write the staged table."""
+    ``upto`` and write the staged table.  With ``count``, the loaded and
+    stored row counts are observed while the table is written, with no
+    extra pass over the data."""
     table = table or STAGED[raw_name]
     visible = raw.upto(upto).by_name()[raw_name]
-    step = load_step(raw_name, visible, store.read_or_none(table), lookback)
-    stored = store.write(table, step.table)
-    return StageOutcome(raw_name, visible, step.loaded, stored)
+    step = load_step(raw_name, visible, store.read_or_none(table), lookback, _LOADED if count else None)
+    if not count:
+        return StageOutcome(raw_name, visible, step.loaded, store.write(table, step.table))
+    obs = Observation(f"stage_{raw_name}")
+    observed = step.table.observe(obs, F.count(F.lit(1)).alias("stored"), F.count_if(F.col(_LOADED)).alias("loaded"))
+    stored = store.write(table, observed.drop(_LOADED))
+    m = obs.get
+    return StageOutcome(raw_name, visible, step.loaded, stored, int(m["loaded"]), int(m["stored"]))
 
 
 def stage_all(store: TableStore, raw: RawTables, upto: int | None,
-              names: list[str] | None = None) -> dict[str, StageOutcome]:
+              names: list[str] | None = None, count: bool = False) -> dict[str, StageOutcome]:
     """One staging run of the four tables.  The tables are independent, so
     their loads are submitted as concurrent Spark jobs."""
     names = names or list(STAGED)
     with ThreadPoolExecutor(max_workers=len(names)) as pool:
-        futures = {name: pool.submit(stage_table, store, raw, name, upto) for name in names}
+        futures = {name: pool.submit(stage_table, store, raw, name, upto, None, None, count) for name in names}
         return {name: f.result() for name, f in futures.items()}
 
 

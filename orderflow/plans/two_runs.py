@@ -29,6 +29,7 @@ class TwoRunLoad:
         self._stages: dict[tuple[str, int], StageOutcome] = {}
         self._facts: dict[int, DataFrame] = {}
         self._cache: dict[str, DataFrame] = {}
+        self._hot: dict[int, list] = {}
 
     def upto(self, run: int) -> int | None:
         return self.first_upto if run == 1 else None
@@ -55,22 +56,28 @@ class TwoRunLoad:
         s = self.staged_all(run)
         return s["raw_order_src"], s["raw_customer_src"], s["raw_order_item_src"], s["raw_payment_src"]
 
+    def hot_customers(self, run: int = 2) -> list:
+        if run not in self._hot:
+            self._hot[run] = marts.hot_customers(self.staged("raw_order_src", run))
+        return self._hot[run]
+
     def fact(self, run: int = 2) -> DataFrame:
         """order_line_fact rebuilt in full from the run's staged tables."""
         if run not in self._facts:
             o, c, i, p = self._marts_inputs(run)
-            self._facts[run] = self.store.write(f"int_fct_order_run{run}", marts.order_line_fact(o, c, i, p))
+            fact = marts.order_line_fact(o, c, i, p, hot_customers=self.hot_customers(run))
+            self._facts[run] = self.store.write(f"int_fct_order_run{run}", fact)
         return self._facts[run]
 
     def source_extract(self) -> DataFrame:
         """The independent recomputation: the fact with 110% gross everywhere
         and no key, from run 2's staged tables."""
         o, c, i, p = self._marts_inputs(2)
-        return marts.order_line_fact(o, c, i, p, overrides={}, with_key=False)
+        return marts.order_line_fact(o, c, i, p, overrides={}, with_key=False, hot_customers=self.hot_customers(2))
 
     def rollup(self, run: int = 2, dedupe_payments: bool = False) -> DataFrame:
         o, c, i, p = self._marts_inputs(run)
-        return marts.sales_rollup(o, c, i, p, dedupe_payments=dedupe_payments)
+        return marts.sales_rollup(o, c, i, p, dedupe_payments=dedupe_payments, hot_customers=self.hot_customers(run))
 
     def publish_fact(self, keys: list[str] | None = None, table: str = "fct_order_analytics",
                      run: int = 2) -> DataFrame:

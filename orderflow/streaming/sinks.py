@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderflow.sources.store import TableStore
+from orderflow.sources.store import TableStore, literal_rows
 
 _PROGRESS = T.StructType([T.StructField("batch_id", T.LongType())])
 
@@ -40,4 +40,4 @@ class ExactlyOnceSink:
             return
         self.merge(self.store, batch, batch_id)
         spark: SparkSession = batch.sparkSession
-        self.store.append(self._progress, spark.createDataFrame([(int(batch_id),)], _PROGRESS))
+        self.store.append(self._progress, literal_rows(spark, [(int(batch_id),)], _PROGRESS))
