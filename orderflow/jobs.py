@@ -339,6 +339,14 @@ def recon_keyed_compare(spark: SparkSession, folder: str) -> DataFrame:
     return _compare(two_run_load(spark, folder))[0]
 
 
+def recon_column_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per value column of the keyed comparison: differing rows and keys, and
+    the missing rows on each side."""
+    from orderflow.operators.reconcile import compare_summary
+
+    return compare_summary(_compare(two_run_load(spark, folder))[0], RECON_KEYS)
+
+
 def recon_audit_header(spark: SparkSession, folder: str) -> DataFrame:
     from orderflow.operators.reconcile import compare_header
 

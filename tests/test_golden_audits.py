@@ -110,3 +110,14 @@ def test_recon_reports_only_us_gross(spark):
     diffs = keyed_compare(source, target, RECON_KEYS, RECON_VALUES).collect()
     assert [tuple(r) for r in diffs] == [(1, "P1", "VALUE_MISMATCH", "gross_amount", "110.00", "115.00")]
     assert keyed_compare(target, target, RECON_KEYS, RECON_VALUES).count() == 0
+
+
+def test_recon_summary(spark):
+    from orderflow.operators.reconcile import compare_summary
+
+    o, c, i, p = golden.frames(spark)
+    source = marts.order_line_fact(o, c, i, p, overrides={}, with_key=False)
+    target = marts.order_line_fact(o, c, i, p).drop("fct_order_sk").filter("order_id <> 4")
+    rows = {(r.status, r.column_name): (r.rows, r.keys) for r in compare_summary(
+        keyed_compare(source, target, RECON_KEYS, RECON_VALUES), RECON_KEYS).collect()}
+    assert rows == {("VALUE_MISMATCH", "gross_amount"): (1, 1), ("MISSING_IN_TARGET", None): (2, 1)}
