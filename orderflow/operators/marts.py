@@ -177,3 +177,15 @@ def publish_by_key(existing: DataFrame | None, rebuild: DataFrame, keys: list[st
     if existing is None:
         return rebuild
     return upsert_by_key(existing, rebuild, keys)
+
+
+def kept_by_key(existing: DataFrame, rebuild: DataFrame, keys: list[str]) -> DataFrame:
+    """The stored rows an upsert of ``rebuild`` keeps: those whose key is
+    NULL or absent from the rebuild.  The published table after the upsert
+    is these rows plus the rebuild itself."""
+    cond = None
+    for k in keys:
+        c = F.col(k).isNotNull()
+        cond = c if cond is None else cond & c
+    rebuild_keys = rebuild.select(*keys).filter(cond).distinct()
+    return existing.join(rebuild_keys, keys, "left_anti").select(*existing.columns)

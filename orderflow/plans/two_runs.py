@@ -86,7 +86,8 @@ class TwoRunLoad:
         keys = keys or ["fct_order_sk"]
         first = f"{table}:run1"
         if first not in self._cache:
-            self._cache[first] = self.store.write(table, self.fact(1))
+            self.fact(1)
+            self._cache[first] = self.store.link(table, ["int_fct_order_run1"])
         if run == 1:
             return self._cache[first]
         name = f"{table}:{','.join(keys)}"
@@ -95,10 +96,12 @@ class TwoRunLoad:
         return self._cache[name]
 
     def republish_fact(self, keys: list[str] | None = None, table: str = "fct_order_analytics") -> DataFrame:
-        """Run 2's upsert of the fact into the published table."""
+        """Run 2's upsert of the fact into the published table: the stored
+        rows it keeps are written, and the rebuilt fact's files are linked
+        rather than copied."""
         keys = keys or ["fct_order_sk"]
-        merged = marts.publish_by_key(self.store.read(table), self.fact(2), keys)
-        return self.store.write(table, merged)
+        kept = marts.kept_by_key(self.store.read(table), self.fact(2), keys)
+        return self.store.link(table, ["int_fct_order_run2"], new_rows=kept)
 
     def publish_sales(self, mode: str = "append", table: str = "tgt_sales") -> DataFrame:
         """Published sales after run 2, appended (``append``) or replaced per

@@ -180,6 +180,29 @@ class TableStore:
         """Replace the table's content with ``df``; returns a fresh read."""
         return self._write(name, df, "overwrite", partition_by, tag)
 
+    def link(self, name: str, sources: list[str], new_rows: DataFrame | None = None) -> DataFrame:
+        """New snapshot of ``name`` made of ``new_rows`` (written to a new
+        folder) plus the current folders of the ``sources`` tables, linked
+        without copying.  Folders are never modified after their commit, so
+        sharing them between tables is safe.  All parts must have the same
+        columns in the same order."""
+        entries: list[Entry] = []
+        if new_rows is not None:
+            folder = f"{self.root}/{name}/v-{uuid.uuid4().hex}"
+            new_rows.write.mode("errorifexists").parquet(folder)
+            entries.append((0, name, folder, "overwrite", None))
+        for src in sources:
+            for f in self.folders(src):
+                entries.append((0, name, f, "append" if entries else "overwrite", None))
+        if not entries:
+            raise ValueError("nothing to link")
+        with self._lock:
+            if self._pending is not None:
+                self._pending.extend(entries)
+            else:
+                self._append_log(entries)
+        return self.read(name)
+
     def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None, tag: str | None = None) -> DataFrame:
         """Add ``df``'s rows to the table (creating it if absent)."""
         return self._write(name, df, "append" if self.exists(name) else "overwrite", partition_by, tag)
