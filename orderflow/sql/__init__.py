@@ -22,7 +22,12 @@ def available() -> list[str]:
 
 def reference_sql(job: str) -> str:
     """The full statement for ``job``: ``WITH <prelude>[, <own CTEs>] SELECT ...``."""
-    body = _read(f"{job}.sql").strip()
+    return with_prelude(_read(f"{job}.sql"))
+
+
+def with_prelude(body: str) -> str:
+    """``body`` (a SELECT, optionally with its own WITH) over the shared definitions."""
+    body = body.strip()
     prelude = "\n".join(line for line in _read("prelude.sql").splitlines() if not line.startswith("--"))
     if body[:4].upper() == "WITH":
         return f"WITH {prelude},\n{body[4:].lstrip()}"
