@@ -25,11 +25,14 @@ from orderflow.schemas import AUDIT_DETAIL_COLUMNS, AUDIT_HEADER_COLUMNS
 
 @dataclass(frozen=True)
 class AuditRule:
-    """Labels one audit writes on its header rows."""
+    """Labels one audit writes on its header rows.  ``keyed_by_type`` adds the
+    check type to the header key, for rules that share a target table with
+    another rule."""
 
     target_table_nm: str
     source_table_nm: str
     dq_type_dc: str
+    keyed_by_type: bool = False
 
 
 GROSS_RULE = AuditRule("FCT_ORDER_ANALYTICS", "FCT_ORDER_ANALYTICS", "GROSS_AMOUNT_INTEGRITY_CHECK")
@@ -37,8 +40,11 @@ SUM_RULE = AuditRule("TGT_SALES", "STG_ORDER_ITEM", "SOURCE_TARGET_SUM_CHECK")
 
 
 def header_key(ctx: RunContext, rule: AuditRule) -> Column:
-    """60-bit key of (batch, audited table)."""
-    return surrogate_key(ctx.etl_nr_col(), F.lit(rule.target_table_nm))
+    """60-bit key of (batch, audited table[, check type])."""
+    parts = [ctx.etl_nr_col(), F.lit(rule.target_table_nm)]
+    if rule.keyed_by_type:
+        parts.append(F.lit(rule.dq_type_dc))
+    return surrogate_key(*parts)
 
 
 def build_header(counts: DataFrame, rule: AuditRule, ctx: RunContext) -> DataFrame:
