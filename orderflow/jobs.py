@@ -314,7 +314,10 @@ def _extracts(load: TwoRunLoad) -> tuple[DataFrame, DataFrame]:
         src = load._cache[SOURCE_EXTRACT] = load.store.write(SOURCE_EXTRACT, load.source_extract())
     tgt = load._cache.get(TARGET_EXTRACT)
     if tgt is None:
-        tgt = load._cache[TARGET_EXTRACT] = load.store.write(TARGET_EXTRACT, load.publish_fact().select(*FACT_COLUMNS))
+        # The published table's files never change once committed, so the
+        # snapshot links them instead of copying.
+        load.publish_fact()
+        tgt = load._cache[TARGET_EXTRACT] = load.store.link(TARGET_EXTRACT, ["fct_order_analytics"]).select(*FACT_COLUMNS)
     return src, tgt
 
 
