@@ -308,10 +308,14 @@ TARGET_EXTRACT = "consistency_tgt_fct_order_analytics"
 
 
 def _extracts(load: TwoRunLoad) -> tuple[DataFrame, DataFrame]:
-    """Both consistency extracts, stored as named snapshots and read back."""
+    """Both consistency extracts, stored as named snapshots and read back.
+    The recomputation and the publication are independent, so they run as
+    concurrent jobs."""
     src = load._cache.get(SOURCE_EXTRACT)
     if src is None:
-        src = load._cache[SOURCE_EXTRACT] = load.store.write(SOURCE_EXTRACT, load.source_extract())
+        load.hot_customers(1), load.hot_customers(2)
+        src, _ = load.in_parallel(lambda: load.store.write(SOURCE_EXTRACT, load.source_extract()), load.publish_fact)
+        load._cache[SOURCE_EXTRACT] = src
     tgt = load._cache.get(TARGET_EXTRACT)
     if tgt is None:
         # The published table's files never change once committed, so the

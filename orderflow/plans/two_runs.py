@@ -7,6 +7,9 @@ back, so results of one run never depend on lazily re-reading another.
 
 from __future__ import annotations
 
+import threading
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 
 from orderflow.operators import marts
@@ -30,44 +33,57 @@ class TwoRunLoad:
         self._facts: dict[int, DataFrame] = {}
         self._cache: dict[str, DataFrame] = {}
         self._hot: dict[int, list] = {}
+        self._stage_lock = threading.RLock()
+        self._fact_locks = {1: threading.Lock(), 2: threading.Lock()}
 
     def upto(self, run: int) -> int | None:
         return self.first_upto if run == 1 else None
 
     def stage(self, raw_name: str, run: int) -> StageOutcome:
-        if (raw_name, run) not in self._stages:
-            if run == 2:
-                self.stage(raw_name, 1)
-            self._stages[(raw_name, run)] = stage_table(self.store, self.raw, raw_name, self.upto(run))
-        return self._stages[(raw_name, run)]
+        with self._stage_lock:
+            if (raw_name, run) not in self._stages:
+                if run == 2:
+                    self.stage(raw_name, 1)
+                self._stages[(raw_name, run)] = stage_table(self.store, self.raw, raw_name, self.upto(run))
+            return self._stages[(raw_name, run)]
 
     def staged(self, raw_name: str, run: int = 2) -> DataFrame:
         return self.stage(raw_name, run).stored
 
     def staged_all(self, run: int = 2) -> dict[str, DataFrame]:
         """All four staged tables after ``run``; missing loads run concurrently."""
-        for r in range(1, run + 1):
-            todo = [n for n in STAGED if (n, r) not in self._stages]
-            if todo:
-                self._stages.update({(n, r): o for n, o in stage_all(self.store, self.raw, self.upto(r), todo).items()})
-        return {name: self.staged(name, run) for name in STAGED}
+        with self._stage_lock:
+            for r in range(1, run + 1):
+                todo = [n for n in STAGED if (n, r) not in self._stages]
+                if todo:
+                    self._stages.update({(n, r): o for n, o in stage_all(self.store, self.raw, self.upto(r), todo).items()})
+            return {name: self.staged(name, run) for name in STAGED}
+
+    def in_parallel(self, *steps):
+        """Run independent steps as concurrent Spark jobs once both runs are
+        staged (staging itself stays in run order)."""
+        self.staged_all(2)
+        with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+            return [f.result() for f in [pool.submit(step) for step in steps]]
 
     def _marts_inputs(self, run: int) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
         s = self.staged_all(run)
         return s["raw_order_src"], s["raw_customer_src"], s["raw_order_item_src"], s["raw_payment_src"]
 
     def hot_customers(self, run: int = 2) -> list:
-        if run not in self._hot:
-            self._hot[run] = marts.hot_customers(self.staged("raw_order_src", run))
-        return self._hot[run]
+        with self._stage_lock:
+            if run not in self._hot:
+                self._hot[run] = marts.hot_customers(self.staged("raw_order_src", run))
+            return self._hot[run]
 
     def fact(self, run: int = 2) -> DataFrame:
         """order_line_fact rebuilt in full from the run's staged tables."""
-        if run not in self._facts:
-            o, c, i, p = self._marts_inputs(run)
-            fact = marts.order_line_fact(o, c, i, p, hot_customers=self.hot_customers(run))
-            self._facts[run] = self.store.write(f"int_fct_order_run{run}", fact)
-        return self._facts[run]
+        with self._fact_locks[run]:
+            if run not in self._facts:
+                o, c, i, p = self._marts_inputs(run)
+                fact = marts.order_line_fact(o, c, i, p, hot_customers=self.hot_customers(run))
+                self._facts[run] = self.store.write(f"int_fct_order_run{run}", fact)
+            return self._facts[run]
 
     def source_extract(self) -> DataFrame:
         """The independent recomputation: the fact with 110% gross everywhere
@@ -86,7 +102,7 @@ class TwoRunLoad:
         keys = keys or ["fct_order_sk"]
         first = f"{table}:run1"
         if first not in self._cache:
-            self.fact(1)
+            self.in_parallel(lambda: self.fact(1), lambda: self.fact(2) if run == 2 else None)
             self._cache[first] = self.store.link(table, ["int_fct_order_run1"])
         if run == 1:
             return self._cache[first]
@@ -108,6 +124,7 @@ class TwoRunLoad:
         order (``upsert``) on each run."""
         name = f"{table}:{mode}"
         if name not in self._cache:
+            self.hot_customers(1), self.hot_customers(2)
             self.store.write(table, self.rollup(1))
             if mode == "append":
                 out = self.store.append(table, self.rollup(2))
