@@ -51,6 +51,37 @@ def upsert_by_key(existing: DataFrame, batch: DataFrame, keys: list[str], flag:
     return kept.unionByName(added)
 
 
+class DuplicateKeyError(ValueError):
+    """A batch names one key on several rows where the caller forbids it."""
+
+
+def upsert_with_policy(existing: DataFrame, batch: DataFrame, keys: list[str], on_duplicate: str = "keep",
+                       order: list[str] | None = None) -> DataFrame:
+    """Keyed upsert with a policy for keys the batch repeats.
+
+    ``keep`` (the default) inserts every batch row, as a bag; ``error``
+    raises :class:`DuplicateKeyError` when a non-NULL key occurs on two batch
+    rows (found with one grouped count, stopping at the first); ``latest``
+    keeps one row per non-NULL key, the greatest by ``order`` (NULL lowest,
+    the remaining columns breaking ties); rows with a NULL key are all kept.
+    """
+    if on_duplicate == "keep":
+        return upsert_by_key(existing, batch, keys)
+    if on_duplicate == "error":
+        cond = _all([F.col(k).isNotNull() for k in keys])
+        repeated = batch.filter(cond).groupBy(*keys).count().filter(F.col("count") > 1).limit(1).collect()
+        if repeated:
+            raise DuplicateKeyError(f"batch repeats key {tuple(repeated[0])[:-1]}")
+        return upsert_by_key(existing, batch, keys)
+    if on_duplicate == "latest":
+        if len(keys) != 1 or not order:
+            raise ValueError("'latest' needs one key column and an order")
+        keyed = F.col(keys[0]).isNotNull()
+        latest = latest_per_key(batch.filter(keyed), keys[0], order).unionByName(batch.filter(~keyed))
+        return upsert_by_key(existing, latest, keys)
+    raise ValueError(f"unknown on_duplicate policy {on_duplicate!r}")
+
+
 def _all(conds: list[Column]) -> Column:
     out = conds[0]
     for c in conds[1:]:

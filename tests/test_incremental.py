@@ -4,7 +4,16 @@ from __future__ import annotations
 
 import datetime as dt
 
-from orderflow.operators.incremental import full_load, incremental_load, latest_per_key, upsert_by_key
+import pytest
+
+from orderflow.operators.incremental import (
+    DuplicateKeyError,
+    full_load,
+    incremental_load,
+    latest_per_key,
+    upsert_by_key,
+    upsert_with_policy,
+)
 
 SCHEMA = "id long, v string, updated_ts timestamp_ntz"
 T = dt.datetime(2025, 1, 1)
@@ -71,3 +80,15 @@ def test_latest_per_key_nulls_lowest(spark):
         [(1, "x", None), (1, "y", T), (1, "a", T), (2, None, T), (2, "z", T), (3, "dup", T), (3, "dup", T)], SCHEMA)
     out = _rows(latest_per_key(df, "id", ["updated_ts", "v"]))
     assert out == [(1, "y", T), (2, "z", T), (3, "dup", T)]
+
+
+def test_duplicate_policies(spark):
+    existing = spark.createDataFrame([(1, "a", T), (2, "b", T)], SCHEMA)
+    batch = spark.createDataFrame([(1, "x", T), (1, "y", T + dt.timedelta(hours=1)), (None, "n", T)], SCHEMA)
+    assert len(_rows(upsert_with_policy(existing, batch, ["id"]))) == 4
+    with pytest.raises(DuplicateKeyError):
+        upsert_with_policy(existing, batch, ["id"], "error")
+    latest = _rows(upsert_with_policy(existing, batch, ["id"], "latest", ["updated_ts"]))
+    assert latest == sorted([(1, "y", T + dt.timedelta(hours=1)), (2, "b", T), (None, "n", T)], key=repr)
+    unique = spark.createDataFrame([(3, "z", T)], SCHEMA)
+    assert len(_rows(upsert_with_policy(existing, unique, ["id"], "error"))) == 3
