@@ -13,33 +13,50 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key holding at least this share of the large side's rows is split off.
+# A key holding at least this share of the large side's rows is split off;
+# by default the share is two partitions' fair share (see :func:`hot_share`).
 HOT_SHARE = 0.01
+MIN_HOT_SHARE = 1e-4
 # Most rows of the small side that may be broadcast for the hot keys.
 MAX_BROADCAST_ROWS = 2_000_000
 
 
-def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE) -> list:
+def hot_share(df: DataFrame) -> float:
+    """Share of rows above which one key overloads a shuffle partition: twice
+    the fair share ``1 / spark.sql.shuffle.partitions``, between
+    :data:`MIN_HOT_SHARE` and :data:`HOT_SHARE`.  More partitions mean a
+    lower threshold and a longer (still bounded, at most ``1 / share``)
+    list of hot keys."""
+    try:
+        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    except (TypeError, ValueError):
+        return HOT_SHARE
+    return min(HOT_SHARE, max(MIN_HOT_SHARE, 2.0 / max(partitions, 1)))
+
+
+def hot_keys(df: DataFrame, key: str, share: float | None = None) -> list:
     """Values of ``key`` holding at least ``share`` of the rows.
 
     Spark's frequent-items sketch has no false negatives and proposes at most
     ``1 / share`` candidates, so the list is bounded whatever the data size.
-    One more pass counts every candidate exactly (a single row of
-    conditional counts) and drops the false positives.
+    One more pass counts every candidate exactly and drops the false
+    positives.
     """
+    share = hot_share(df) if share is None else share
     keys = df.select(key)
     row = keys.filter(F.col(key).isNotNull()).stat.freqItems([key], support=share).first()
     candidates = [v for v in (row[0] or []) if v is not None] if row else []
     if not candidates:
         return []
-    counts = keys.agg(F.count(F.lit(1)).alias("_n"),
-                      *[F.count_if(F.col(key) == F.lit(c)).alias(f"_c{i}") for i, c in enumerate(candidates)]).first()
-    total = counts["_n"]
-    return [c for i, c in enumerate(candidates) if counts[f"_c{i}"] >= share * total]
+    # One grouped count: each candidate is its own group, every other row
+    # falls into the NULL group, so the groups also sum to the total.
+    grouped = keys.groupBy(F.when(F.col(key).isin(candidates), F.col(key)).alias("_k")).count().collect()
+    total = sum(r["count"] for r in grouped)
+    return [r["_k"] for r in grouped if r["_k"] is not None and r["count"] >= share * total]
 
 
 def hot_key_join(large: DataFrame, small: DataFrame, key: str, how: str = "inner",
-                 share: float = HOT_SHARE, max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+                 share: float | None = None, max_broadcast_rows: int = MAX_BROADCAST_ROWS,
                  hot: list | None = None) -> DataFrame:
     """``large.join(small, key, how)`` with hot keys of ``large`` split off.
 
