@@ -10,14 +10,16 @@ stops (``availableNow``), which is how scheduled runs consume a landing zone.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from orderflow.operators.incremental import incremental_load, latest_per_key
+from orderflow.operators.incremental import filter_newer, high_water_mark, latest_per_key
 from orderflow.schemas import RAW_ORDER, RAW_ORDER_ITEM, RAW_PAYMENT, staged_columns
 from orderflow.sources.store import TableStore
-from orderflow.streaming.sinks import ExactlyOnceSink
+from orderflow.streaming.sinks import SEQ, ExactlyOnceSink, MergeOnReadTable
 
 ORDER_RANK = ["updated_ts", "etl_nr", "order_status", "channel", "customer_id", "order_date", "created_ts"]
 PAYMENT_RANK = ["updated_ts", "etl_nr", "payment_status", "payment_mode", "payment_amount", "payment_ts", "order_id"]
@@ -35,7 +37,12 @@ def wall_clock_instant(ts: Column) -> Column:
     return F.make_timestamp_ltz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.minute(ts), secs, F.lit("UTC"))
 
 
-def change_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
+# Files per micro-batch: bounds each batch's size when a landing folder holds many files.
+MAX_FILES_PER_TRIGGER = 1000
+
+
+def change_stream(spark: SparkSession, path: str, schema,
+                  max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -58,63 +65,60 @@ def _latest_struct(df: DataFrame, key: str, order: list[str]) -> DataFrame:
         key, *[F.col(f"_v.{c}").alias(c) for c in order + others]).select(*df.columns)
 
 
-def _merge_latest(table: str, key: str, order: list[str]):
-    def merge(store: TableStore, updates: DataFrame, batch_id: int) -> None:
-        current = store.read_or_none(table)
-        merged = updates if current is None else latest_per_key(current.unionByName(updates), key, order)
-        store.write(table, merged)
-    return merge
+def _latest_table(store: TableStore, name: str, key: str, order: list[str]) -> MergeOnReadTable:
+    return MergeOnReadTable(store, name, lambda df: latest_per_key(df, key, order + [SEQ]))
 
 
 def latest_orders(spark: SparkSession, source: str, store: TableStore, checkpoint: str,
-                  max_files_per_trigger: int | None = None) -> DataFrame:
+                  max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """Current version of every order, maintained from the order change stream."""
     stream = change_stream(spark, source, RAW_ORDER, max_files_per_trigger)
-    sink = ExactlyOnceSink(store, "orders_current", _merge_latest("orders_current", "order_id", ORDER_RANK))
+    table = _latest_table(store, "orders_current", "order_id", ORDER_RANK)
+    sink = ExactlyOnceSink(store, "orders_current", lambda s, updates, batch_id: table.apply(updates, batch_id))
     run_available(_latest_struct(stream, "order_id", ORDER_RANK).writeStream.outputMode("update")
                   .foreachBatch(sink), checkpoint)
-    return store.read("orders_current")
-
-
-def _merge_status_counts(store: TableStore, updates: DataFrame, batch_id: int) -> None:
-    """Move each updated payment's count from its previous status to its new one."""
-    current = store.read_or_none("payments_current")
-    new = updates.select("payment_id", "payment_status")
-    if current is None:
-        delta = new.select("payment_status", F.lit(1).alias("d"))
-        merged_current = updates
-    else:
-        old = current.join(new.select("payment_id"), "payment_id", "left_semi").select("payment_id", "payment_status")
-        delta = new.select("payment_status", F.lit(1).alias("d")).unionByName(
-            old.select("payment_status", F.lit(-1).alias("d")))
-        merged_current = latest_per_key(current.unionByName(updates), "payment_id", PAYMENT_RANK)
-    counts = store.read_or_none("payment_status_counts")
-    rows = delta.groupBy("payment_status").agg(F.sum("d").alias("payments"))
-    if counts is not None:
-        rows = counts.unionByName(rows).groupBy("payment_status").agg(F.sum("payments").alias("payments"))
-    store.write("payment_status_counts", rows.filter(F.col("payments") != 0).select(
-        "payment_status", F.col("payments").cast("long")))
-    store.write("payments_current", merged_current)
+    return table.current()
+
+
+def _sum_counts(df: DataFrame) -> DataFrame:
+    return df.groupBy("payment_status").agg(F.sum("payments").alias("payments"), F.max(SEQ).alias(SEQ)).filter(
+        F.col("payments") != 0)
 
 
 def payment_status_counts(spark: SparkSession, source: str, store: TableStore, checkpoint: str,
-                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """Running count of payments by the status of their current version."""
+                          max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
+    """Running count of payments by the status of their current version.
+
+    Each micro-batch's updated payments move one count from their previous
+    status (looked up among the stored versions of just those payments) to
+    their new one; both the versions and the count deltas are merge-on-read.
+    """
     stream = change_stream(spark, source, RAW_PAYMENT, max_files_per_trigger)
-    sink = ExactlyOnceSink(store, "payment_status_counts", _merge_status_counts)
+    current = _latest_table(store, "payments_current", "payment_id", PAYMENT_RANK)
+    counts = MergeOnReadTable(store, "payment_status_counts", _sum_counts)
+
+    def merge(s: TableStore, updates: DataFrame, batch_id: int) -> None:
+        new = updates.select("payment_status", F.lit(1).alias("payments"))
+        stored = current.stored()
+        if stored is not None:
+            touched = stored.join(updates.select("payment_id"), "payment_id", "left_semi")
+            old = current.resolve(touched).select("payment_status", F.lit(-1).alias("payments"))
+            new = new.unionByName(old)
+        counts.apply(new.groupBy("payment_status").agg(F.sum("payments").alias("payments")), batch_id)
+        current.apply(updates, batch_id)
+
+    sink = ExactlyOnceSink(store, "payment_status_counts", merge)
     run_available(_latest_struct(stream, "payment_id", PAYMENT_RANK).writeStream.outputMode("update")
                   .foreachBatch(sink), checkpoint)
-    return store.read("payment_status_counts")
+    return counts.current().select("payment_status", F.col("payments").cast("long"))
 
 
-def _merge_first_delivery(store: TableStore, updates: DataFrame, batch_id: int) -> None:
-    current = store.read_or_none("payments_distinct")
-    rows = updates if current is None else current.unionByName(updates)
-    store.write("payments_distinct", rows.groupBy(*PAYMENT_CONTENT).agg(F.min("etl_nr").alias("etl_nr")))
+def _first_delivery(df: DataFrame) -> DataFrame:
+    return df.groupBy(*PAYMENT_CONTENT).agg(F.min("etl_nr").alias("etl_nr"), F.max(SEQ).alias(SEQ))
 
 
 def dedup_payments(spark: SparkSession, source: str, store: TableStore, checkpoint: str,
-                   max_files_per_trigger: int | None = None) -> DataFrame:
+                   max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """Each distinct payment change row once, with its earliest delivery batch.
 
     Grouping treats NULLs as equal, and the state store remembers every row
@@ -122,13 +126,14 @@ def dedup_payments(spark: SparkSession, source: str, store: TableStore, checkpoi
     """
     stream = change_stream(spark, source, RAW_PAYMENT, max_files_per_trigger)
     firsts = stream.groupBy(*PAYMENT_CONTENT).agg(F.min("etl_nr").alias("etl_nr"))
-    sink = ExactlyOnceSink(store, "payments_distinct", _merge_first_delivery)
+    table = MergeOnReadTable(store, "payments_distinct", _first_delivery)
+    sink = ExactlyOnceSink(store, "payments_distinct", lambda s, updates, batch_id: table.apply(updates, batch_id))
     run_available(firsts.writeStream.outputMode("update").foreachBatch(sink), checkpoint)
-    return store.read("payments_distinct")
+    return table.current()
 
 
 def hourly_payments(spark: SparkSession, source: str, store: TableStore, checkpoint: str,
-                    watermark: str = "6 hours", max_files_per_trigger: int | None = None) -> DataFrame:
+                    watermark: str = "6 hours", max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """Payments and amounts per hour of ``payment_ts`` and status.
 
     Event-time windows close once the watermark (latest payment time seen
@@ -153,17 +158,36 @@ def hourly_payments(spark: SparkSession, source: str, store: TableStore, checkpo
     return store.read("hourly_payments")
 
 
+def _latest_generation(key: str) -> Callable[[DataFrame], DataFrame]:
+    """Rows of each key from the last delta (or base) that wrote the key."""
+    def resolve(df: DataFrame) -> DataFrame:
+        last = F.max(SEQ).over(Window.partitionBy(key))
+        return df.withColumn("_last", last).filter(F.col(SEQ) == F.col("_last")).drop("_last")
+    return resolve
+
+
 def stage_order_items(spark: SparkSession, source: str, store: TableStore, checkpoint: str,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+                      max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """Continuous staging of order lines: each micro-batch is filtered by the
-    staged table's high-water mark and upserted on ``item_id``."""
+    staged table's high-water mark and upserted on ``item_id``.
+
+    A micro-batch appends only its candidates; a key's rows are those of the
+    last micro-batch that loaded it, which is the upsert's replacement rule.
+    Rows are only replaced by strictly newer ones, so the high-water mark is
+    the maximum over everything stored.
+    """
     stream = change_stream(spark, source, RAW_ORDER_ITEM, max_files_per_trigger)
     cols = staged_columns("raw_order_item_src")
+    table = MergeOnReadTable(store, "stg_order_item", _latest_generation("item_id"))
 
     def merge(s: TableStore, batch: DataFrame, batch_id: int) -> None:
-        step = incremental_load(batch.select(*cols), s.read_or_none("stg_order_item"), "item_id")
-        s.write("stg_order_item", step.table)
+        rows = batch.select(*cols)
+        stored = table.stored()
+        if stored is not None:
+            n, mark = high_water_mark(stored)
+            rows = filter_newer(rows, mark) if n else rows
+        table.apply(rows, batch_id)
 
     sink = ExactlyOnceSink(store, "stg_order_item", merge)
     run_available(stream.writeStream.foreachBatch(sink), checkpoint)
-    return store.read("stg_order_item")
+    return table.current()

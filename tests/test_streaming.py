@@ -139,3 +139,14 @@ def test_hourly_windows(spark):
         spark, src, store, f"{store.root}/_ckpt", watermark="1 hour").collect()}
     assert out[(T, "COMPLETED")] == (2, D("3.00"))
     assert out[(T + dt.timedelta(hours=1), "FAILED")] == (1, D("4.00"))
+
+
+def test_merge_on_read_compacts_without_changing_content(spark):
+    from orderflow.streaming.sinks import SEQ, MergeOnReadTable
+
+    store = TableStore(spark, tempfile.mkdtemp(prefix="st-"))
+    table = MergeOnReadTable(store, "t", lambda df: latest_per_key(df, "id", ["v", SEQ]), compact_every=2)
+    for batch_id, rows in enumerate([[(1, 1)], [(1, 5), (2, 1)], [(2, 3)], [(3, 0), (1, 2)], [(2, 9)]]):
+        table.apply(spark.createDataFrame(rows, "id long, v long"), batch_id)
+    assert _sorted(table.current()) == [(1, 5), (2, 9), (3, 0)]
+    assert len(store.folders("t")) <= 2
