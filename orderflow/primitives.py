@@ -145,14 +145,12 @@ def scalar_subquery(spark: SparkSession, folder: str) -> DataFrame:
 def cte_chain(spark: SparkSession, folder: str) -> DataFrame:
     """Orders whose lines sum above 1,000, as a chain of named SQL steps."""
     raw = _raw(spark, folder)
-    raw.orders.createOrReplaceTempView("raw_order_src")
-    raw.items.createOrReplaceTempView("raw_order_item_src")
     return spark.sql("""
         WITH item_sums AS (SELECT order_id, CAST(sum(amount) AS DECIMAL(22,2)) AS total
-                           FROM raw_order_item_src GROUP BY order_id),
+                           FROM {items} GROUP BY order_id),
              large AS (SELECT order_id, total FROM item_sums WHERE total > 1000)
-        SELECT o.order_id, o.customer_id, l.total FROM raw_order_src o JOIN large l ON o.order_id = l.order_id
-    """)
+        SELECT o.order_id, o.customer_id, l.total FROM {orders} o JOIN large l ON o.order_id = l.order_id
+    """, items=raw.items, orders=raw.orders)
 
 
 # ---- joins and aggregates ---------------------------------------------------------
