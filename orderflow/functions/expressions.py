@@ -8,6 +8,7 @@ column into a double and change rounded cents.
 
 from __future__ import annotations
 
+import datetime as dt
 from decimal import Decimal
 
 from pyspark.sql import Column
@@ -105,3 +106,8 @@ def surrogate_key(*parts: str | Column) -> Column:
 def decimal_text(x: str | Column) -> Column:
     """A decimal as plain text keeping its scale (``115.00``)."""
     return _col(x).cast("string")
+
+
+def timestamp_literal(value: dt.datetime) -> Column:
+    """A zone-less timestamp, the same in every session time zone."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

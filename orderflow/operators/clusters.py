@@ -1,13 +1,9 @@
 """Customer ids that belong to one person or business.
 
-Ids are linked when any of their rows share a normalised email (trimmed,
+Ids are linked when any of their rows share a normalised email (white space trimmed,
 lower-cased; NULL or empty links nothing), and clusters are the connected
-components of those links.  Components are found by min-label propagation
-on the bipartite customer-email graph: every id starts with its own id as
-label, each email takes the least label of its ids, each id the least label
-of its emails, until no label changes.  Each round is two grouped minimums,
-combined on the map side, so a hot email costs one partial aggregate per
-partition, and each round's labels are written out to cut the lineage.
+components of those links.  All ids of an email are tied to its least id, so a
+hot email gives one link per id and no pairs.
 """
 
 from __future__ import annotations
@@ -15,35 +11,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.operators.joins import hot_key_join, hot_keys
+from orderflow.operators.components import connected_components
 from orderflow.sources.store import TableStore
 
 
 def email_links(customers: DataFrame) -> DataFrame:
-    """Distinct (customer_id, email) pairs of emails held by two or more ids."""
-    email = F.lower(F.trim(F.col("email_id")))
+    """Pairs of a customer id and the least id that shares an email with it."""
+    email = F.lower(F.regexp_replace("email_id", r"(?U)^\s+|\s+$", ""))
     pairs = customers.select("customer_id", email.alias("email")).filter(
         F.col("customer_id").isNotNull() & F.col("email").isNotNull() & (F.col("email") != "")).distinct()
-    shared = pairs.groupBy("email").agg(F.count(F.lit(1)).alias("_ids")).filter(F.col("_ids") > 1).select("email")
-    return pairs.join(shared, "email")
+    least = pairs.groupBy("email").agg(F.min("customer_id").alias("least_id"))
+    return pairs.join(least, "email").where("customer_id != least_id").select("customer_id", "least_id")
 
 
-def customer_clusters(customers: DataFrame, store: TableStore, max_rounds: int = 100) -> DataFrame:
+def customer_clusters(customers: DataFrame, store: TableStore) -> DataFrame:
     """One row per id in a cluster of two or more: ``customer_id``,
     ``cluster_id`` (least id of the cluster) and ``cluster_size``."""
-    links = store.write("cluster_links", email_links(customers))
-    hot = hot_keys(links, "email")
-    labels = store.write("cluster_labels", links.select("customer_id").distinct().withColumn("label", F.col("customer_id")))
-    for _ in range(max_rounds):
-        by_email = links.join(labels, "customer_id").groupBy("email").agg(F.min("label").alias("label"))
-        proposed = hot_key_join(links, by_email, "email", hot=hot).groupBy("customer_id").agg(F.min("label").alias("label"))
-        changed = proposed.join(labels.withColumnRenamed("label", "_old"), "customer_id").filter(
-            F.col("label") < F.col("_old")).limit(1).count()
-        labels = store.write("cluster_labels", proposed)
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"labels still changing after {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "label").select(
-        "customer_id", F.col("label").alias("cluster_id"), F.col("cluster_size").cast("long"))
+    found = store.write("clusters", connected_components(
+        email_links(customers), lambda edges: store.write("cluster_edges", edges)))
+    sizes = found.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return found.join(sizes, "component").select(
+        F.col("node").alias("customer_id"), F.col("component").alias("cluster_id"), F.col("cluster_size").cast("long"))

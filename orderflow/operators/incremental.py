@@ -12,6 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderflow.functions.expressions import timestamp_literal
+
 
 def high_water_mark(existing: DataFrame, ts_col: str = "updated_ts") -> tuple[int, dt.datetime | None]:
     """Row count and greatest non-null ``ts_col`` of a table, in one pass.
@@ -30,7 +32,7 @@ def filter_newer(source: DataFrame, mark: dt.datetime | None, ts_col: str = "upd
     if mark is None:
         return source.filter(F.lit(False))
     cut = mark - lookback if lookback else mark
-    return source.filter(F.col(ts_col) > F.lit(cut).cast("timestamp_ntz"))
+    return source.filter(F.col(ts_col) > timestamp_literal(cut))
 
 
 def upsert_by_key(existing: DataFrame, batch: DataFrame, keys: list[str], flag: str | None = None) -> DataFrame:

@@ -2,9 +2,9 @@
 
 A guest-checkout customer can own a few percent of all orders.  A plain
 shuffle join sends every one of its rows to one task.  :func:`hot_key_join`
-finds such keys with Spark's one-pass frequent-items sketch, joins their rows
-against a broadcast of the other side's matching rows (whose size is checked
-first), and joins the remaining keys with an ordinary shuffle join.  Which
+finds such keys with Spark's one-pass frequent-items sketch and spreads their
+rows over many tasks: each large-side row gets a salt from its own content,
+and the small side's rows for these keys are repeated once per salt.  Which
 keys count as hot only changes the route a row takes, never the result.
 """
 
@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 # by default the share is two partitions' fair share (see :func:`hot_share`).
 HOT_SHARE = 0.01
 MIN_HOT_SHARE = 1e-4
-# Most rows of the small side that may be broadcast for the hot keys.
-MAX_BROADCAST_ROWS = 2_000_000
+# Tasks over which the rows of one hot key are spread.
+SPREAD = 32
 
 
 def hot_share(df: DataFrame) -> float:
@@ -56,23 +56,18 @@ def hot_keys(df: DataFrame, key: str, share: float | None = None) -> list:
 
 
 def hot_key_join(large: DataFrame, small: DataFrame, key: str, how: str = "inner",
-                 share: float | None = None, max_broadcast_rows: int = MAX_BROADCAST_ROWS,
-                 hot: list | None = None) -> DataFrame:
-    """``large.join(small, key, how)`` with hot keys of ``large`` split off.
+                 share: float | None = None, spread: int = SPREAD, hot: list | None = None) -> DataFrame:
+    """``large.join(small, key, how)`` with the rows of ``large``'s hot keys
+    spread over ``spread`` tasks each.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti`` (``large``
-    is the left side).  Without hot keys, or when the small side's rows for
-    them exceed ``max_broadcast_rows``, this is the plain join, and adaptive
-    execution's skew handling remains the fallback.  ``hot`` skips the
-    detection when the caller already knows the hot keys.
+    is the left side).  Any number of small-side rows may match a hot key.
+    ``hot`` skips the detection when the caller already knows the hot keys.
     """
     hot = hot_keys(large, key, share) if hot is None else hot
     if not hot:
         return large.join(small, key, how)
-    is_hot = F.col(key).isin(hot)
-    small_hot = small.filter(is_hot)
-    if small_hot.limit(max_broadcast_rows + 1).count() > max_broadcast_rows:
-        return large.join(small, key, how)
-    hot_part = large.filter(is_hot).join(F.broadcast(small_hot), key, how)
-    cold_part = large.filter(~is_hot | F.col(key).isNull()).join(small.filter(~is_hot), key, how)
-    return hot_part.unionByName(cold_part)
+    is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))
+    salted = large.withColumn("_salt", F.when(is_hot, F.pmod(F.xxhash64(*large.columns), F.lit(spread))).otherwise(0).cast("int"))
+    copies = F.when(is_hot, F.sequence(F.lit(0), F.lit(spread - 1))).otherwise(F.array(F.lit(0)))
+    return salted.join(small.withColumn("_salt", F.explode(copies)), [key, "_salt"], how).drop("_salt")

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from orderflow.functions.expressions import timestamp_literal
 from orderflow.schemas import RAW_KEYS
+from orderflow.sources.store import literal_rows
 
 # White space removed at both ends when testing for padded text.
 _PADDING = r"^\s+|\s+$"
@@ -21,14 +23,16 @@ def column_profile(df: DataFrame, table_name: str) -> DataFrame:
     The table is unpivoted to ``(column, value)`` and reduced to distinct
     values with their counts in one aggregation; every figure is then a sum
     over those distinct values, so a column's distinct values cross the
-    shuffle once, combined on the map side.
+    shuffle once, combined on the map side.  An empty table's columns count 0.
     """
     text_cols = {f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)}
     cols = df.columns
     long = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("v")) for c in cols
     ])).alias("_p")).select("_p.column_name", "_p.v")
-    values = long.groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("n"))
+    none = T.StructType().add("column_name", "string").add("v", "string").add("n", "long")
+    values = long.groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("n")).union(
+        literal_rows(df.sparkSession, [(c, None, 0) for c in cols], none))
     is_text = F.col("column_name").isin(sorted(text_cols)) if text_cols else F.lit(False)
     v = F.col("v")
     prof = values.groupBy("column_name").agg(
@@ -101,7 +105,7 @@ def late_rows_skipped(raw: DataFrame, table_name: str, after_etl_nr: int, mark:
         return raw.filter(F.lit(False)).select(
             F.lit(table_name).alias("table_name"), F.col(key).alias("row_id"), "etl_nr", "updated_ts",
             F.lit(None).cast("timestamp_ntz").alias("high_water_ts"))
-    m = F.lit(mark).cast("timestamp_ntz")
+    m = timestamp_literal(mark)
     return raw.filter((F.col("etl_nr") > F.lit(int(after_etl_nr)).cast("long")) & (F.col("updated_ts") <= m)).select(
         F.lit(table_name).alias("table_name"), F.col(key).cast("long").alias("row_id"), "etl_nr", "updated_ts",
         m.alias("high_water_ts"))

@@ -3,8 +3,9 @@
 Plain Parquet has no transactions, and overwriting a folder that the same plan
 reads deletes its files before the read.  So every write lands in a new
 folder, and what each table holds is defined by one commit log per store: a
-small Parquet log of ``(commit, table, folder, mode, tag)`` rows, appended only
-after the data writes succeeded.  A failed or interrupted write therefore
+small Parquet log of ``(commit, place, table, folder, mode, tag)`` rows (``place``
+keeps the order of writes within a commit), appended only after the data
+writes succeeded.  A failed or interrupted write therefore
 leaves the previous versions readable, and a reader never sees half a write.
 
 ``overwrite`` starts a new snapshot of a table; ``append`` adds a folder to
@@ -30,6 +31,7 @@ from pyspark.sql import types as T
 _LOG_SCHEMA = T.StructType(
     [
         T.StructField("commit", T.LongType(), False),
+        T.StructField("place", T.LongType(), False),
         T.StructField("table", T.StringType(), False),
         T.StructField("folder", T.StringType(), False),
         T.StructField("mode", T.StringType(), False),
@@ -95,9 +97,12 @@ class TableStore:
             if self._log is None:
                 try:
                     rows = self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self.root}/_log").collect()
-                except AnalysisException:
+                except AnalysisException as error:
+                    if error.getCondition() != "PATH_NOT_FOUND":
+                        raise
                     rows = []
-                self._log = sorted((r[0], r[1], r[2], r[3], r[4]) for r in rows)
+                rows.sort(key=lambda r: (r["commit"], r["place"]))
+                self._log = [(r["commit"], r["table"], r["folder"], r["mode"], r["tag"]) for r in rows]
             return self._log
 
     def _entries(self, name: str) -> list[Entry]:
@@ -110,7 +115,8 @@ class TableStore:
             return
         commit = (self._committed()[-1][0] if self._committed() else 0) + 1
         entries = [(commit,) + e[1:] for e in entries]
-        literal_rows(self.spark, entries, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/_log")
+        rows = [(e[0], place, *e[1:]) for place, e in enumerate(entries)]
+        literal_rows(self.spark, rows, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/_log")
         self._log = self._committed() + entries
 
     @contextlib.contextmanager

@@ -53,6 +53,14 @@ def test_clusters_chain_across_versions(spark):
     assert out == [(1, 1, 3), (2, 1, 3), (3, 1, 3)]
 
 
+def test_clusters_follow_long_chains(spark):
+    # Made-up customers: each shares one email with the next; tabs and blanks around emails do not count.
+    rows = [(i, f"{i}@x") for i in range(1000)] + [(i + 1, f"\t{i}@X ") for i in range(999)]
+    df = spark.createDataFrame(rows, "customer_id long, email_id string")
+    out = customer_clusters(df, TableStore(spark, tempfile.mkdtemp()))
+    assert {tuple(r)[1:] for r in out.collect()} == {(0, 1000)} and out.count() == 1000
+
+
 def test_failure_model_quality(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
     scores = jobs.payment_failure_model(spark, folder)

@@ -36,14 +36,16 @@ def test_equals_plain_join(frames, how):
     assert collections.Counter(map(tuple, got.collect())) == collections.Counter(map(tuple, want.collect()))
 
 
-def test_hot_rows_meet_a_broadcast(frames):
+def test_hot_rows_are_spread(frames):
     large, small = frames
-    plan = hot_key_join(large, small, "k", "inner", share=0.05)._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan and "Union" in plan
+    rows = hot_key_join(large, small, "k", "left_semi", share=0.05, spread=4)
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "_salt" in plan and rows.where("k = 7").count() == large.where("k = 7").count()
 
 
-def test_oversized_hot_side_falls_back(frames):
-    large, small = frames
-    got = hot_key_join(large, small, "k", "inner", share=0.05, max_broadcast_rows=1)
-    assert "Union" not in got._jdf.queryExecution().executedPlan().toString()
-    assert got.count() == large.join(small, "k").count()
+def test_many_matching_rows_stay_split(spark, frames):
+    large, _ = frames
+    many = spark.range(50).select(F.lit(7).cast("long").alias("k"), F.col("id").alias("match"))
+    got = hot_key_join(large, many, "k", share=0.05)
+    assert "_salt" in got._jdf.queryExecution().executedPlan().toString()
+    assert got.count() == large.join(many, "k").count() == 50 * large.where("k = 7").count()
