@@ -8,11 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.llm import (
+    bm25_search,
     byte_bpe,
     license_scan,
     packing,
     quality_classifier,
     quality_rules,
+    similarity_join,
+    substring_dedup,
     surrogates,
     training_order,
 )
@@ -85,3 +88,20 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def document_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents pass the quality rules, with the counts that decide it."""
     return quality_rules.apply_rules(table(spark, folder, "documents"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of similar documents that each document belongs to, and its links."""
+    return similarity_join.similarity_groups(table(spark, folder, "documents")).select("doc_id", "group_id", "n_links")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the passages that stand elsewhere too."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return substring_dedup.remove_repeated(docs).drop("text")
+
+
+def most_relevant_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that best match each fiftieth document."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return bm25_search.search(docs, docs.where("doc_id % 50 = 0"))
