@@ -1,8 +1,9 @@
 """Removes every byte that is covered by a string of LENGTH bytes found elsewhere too.
 
 Each window of LENGTH bytes is filed under the least hash of its GRAM-byte parts, which
-equal windows share. Only text whose hash occurs twice can repeat, so it alone is cut out,
-with the windows' full bytes, and brought together by that hash into shards. A shard's
+equal windows share. Only text whose hash occurs twice can repeat. If it does so in one
+document alone, it is judged there; else it is cut out, with the windows' full bytes, and
+brought together by that hash into shards. A shard's
 suffix array and common prefixes show which windows repeat. Where one hash fills several
 shards, their windows are merged by binary search in each other's sorted fingerprints.
 """
@@ -17,14 +18,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.llm.flat import mix, prefix_hash, span_hash, strings, utf8
+from orderflow.llm.flat import mix, prefix_hash, span_hash, spread, strings, utf8
 from orderflow.llm.storage import stored
 from orderflow.llm.suffix_array import repeated_starts
 
 LENGTH, GRAM = 400, 128
 PARTS = LENGTH - GRAM + 1
-#: Bytes of passages in a shard, and passages of one hash that stay in one shard.
-SHARD_BYTES, TOGETHER = 1 << 20, 1000
+#: Passages in a shard, and documents with one hash whose passages stay in one shard.
+PASSAGES, TOGETHER = 2000, 1000
 
 
 def _filed(text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -88,27 +89,53 @@ def _gathered(read):
 
 
 def _passages(found: DataFrame) -> DataFrame:
-    """The runs of windows filed under the hashes in `parts`: row_key, at (first byte), part,
-    windows, passage (a hash of the bytes) and bytes."""
+    """The runs of windows filed under the hashes in `parts`, which also has their shards:
+    row_key, at (first byte), part, shard, shards, windows, passage (a hash of the bytes) and
+    bytes, which are null where the task has given them before. Where `shards` is 0, the rows
+    are the runs that repeat within their text."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        given: set[tuple[int, int]] = set()
         for batch in batches:
             keys = batch.column(0).to_numpy()
             for i, text in _texts(batch.column(1)):
+                wanted = batch.column(2)[i].values
+                names = wanted.field("part").to_numpy().view(np.uint64)
+                order = np.argsort(names)
+                names, shards, shard = names[order], wanted.field("shards").to_numpy()[order], wanted.field("shard").to_numpy()[order]
                 least, first, windows, _ = _filed(text)
-                wanted = batch.column(2)[i].values.to_numpy().view(np.uint64)
-                keep = np.isin(least, wanted)
-                least, first, windows = least[keep], first[keep], windows[keep]
+                number = np.searchsorted(names, least).clip(max=len(names) - 1)
+                keep = names[number] == least
+                own = keep & (shards[number] == 0)
+                alone = _within(text, first[own], windows[own])
+                least, first, windows, number = (x[keep & ~own] for x in (least, first, windows, number))
                 ends = first + windows + LENGTH - 1
                 marks = span_hash(prefix_hash(text), first, ends)
-                body = [text[a:b].tobytes() for a, b in zip(first.tolist(), ends.tolist())]
+                bodies = []
+                for name, start, end in zip(zip(least.tolist(), marks.tolist()), first.tolist(), ends.tolist()):
+                    bodies.append(None if name in given else text[start:end].tobytes())
+                    given.add(name)
+                none = np.zeros(len(alone), np.int64)
+                join = lambda x, y: pa.array(np.concatenate([x, y]).astype(np.int64))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(first), keys[i])), pa.array(first), pa.array(least.view(np.int64)),
-                     pa.array(windows), pa.array(marks.view(np.int64)), pa.array(body, pa.binary())],
-                    ["row_key", "at", "part", "windows", "passage", "bytes"])
+                    [pa.array(np.full(len(first) + len(alone), keys[i])), join(first, alone[:, 0]),
+                     join(least.view(np.int64), none), join(shard[number], none), join(shards[number], none),
+                     join(windows, alone[:, 1] - alone[:, 0]), join(marks.view(np.int64), none),
+                     pa.array(bodies + [None] * len(alone), pa.binary())],
+                    ["row_key", "at", "part", "shard", "shards", "windows", "passage", "bytes"])
 
     return found.select("row_key", "text", "parts").mapInArrow(
-        _gathered(read), "row_key long, at long, part long, windows long, passage long, bytes binary")
+        _gathered(read), "row_key long, at long, part long, shard long, shards long, windows long, passage long, bytes binary")
+
+
+def _within(text: np.ndarray, first: np.ndarray, windows: np.ndarray) -> np.ndarray:
+    """Starts and ends of the runs of these windows that repeat among themselves."""
+    if not len(first):
+        return np.zeros((0, 2), np.int64)
+    sizes = windows + LENGTH - 1
+    bounds = np.concatenate([[0], np.cumsum(sizes)])
+    repeated = repeated_starts(text[spread(first, sizes)], bounds, LENGTH)
+    return np.concatenate([_runs(repeated[a:b]) + at for a, b, at in zip(bounds[:-1], bounds[1:], first)])
 
 
 def _runs(flags: np.ndarray) -> np.ndarray:
@@ -125,6 +152,8 @@ def _table_of(rows: pa.Table, runs: list[np.ndarray]) -> pa.Table:
 
 def _in_shard(rows: pa.Table) -> pa.Table:
     """Runs of windows that repeat within the shard."""
+    _, first = np.unique(rows["passage"].to_numpy(), return_index=True)
+    rows = rows.take(pa.array(first))
     bodies = rows["bytes"].combine_chunks().cast(pa.large_binary())
     data, bounds = utf8(bodies.view(pa.large_string()))
     repeated = repeated_starts(data, bounds, LENGTH)
@@ -169,29 +198,27 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     """(row_key, spans) of the texts that have repeated bytes; spans are (first, last) byte
     ranges, last not included, that may overlap. docs has row_key and text."""
     filed = stored(_hashes(docs), "parts")
-    twice = filed.groupBy("part").agg(F.sum("times").alias("times")).where("times > 1").select("part")
-    parts = filed.join(twice, "part").groupBy("row_key").agg(F.collect_set("part").alias("parts"))
+    often = filed.groupBy("part").agg(F.count("*").alias("texts"), F.max("times").alias("times")).where("texts > 1 or times > 1")
+    n_shards = F.lit(max(1, filed.count() // PASSAGES))
+    dealt = often.select("part", F.pmod(F.xxhash64("part"), n_shards).alias("shard"),
+                         F.when(F.col("texts") == 1, 0).otherwise(F.ceil(F.col("texts") / TOGETHER)).cast("long").alias("shards"))
+    parts = filed.join(dealt, "part").groupBy("row_key").agg(F.collect_set(F.struct("part", "shard", "shards")).alias("parts"))
     passages = stored(_passages(docs.join(parts, "row_key")), "passages")
 
-    distinct = passages.groupBy("part", "passage").agg(
-        F.count("*").alias("times"), F.first("windows").alias("windows"), F.first("bytes").alias("bytes"))
-    sizes = passages.groupBy("part", "passage", "windows").agg(F.count("*").alias("times"))
-    shards = sizes.groupBy("part").agg(
-        F.ceil(F.count("*") / TOGETHER).alias("shards"),
-        ((F.count("*") > 1) | (F.max("windows") > 1)).alias("open"))
-    total = passages.agg(F.sum(F.length("bytes"))).first()[0] or 0
-    n_shards = max(1, -(-total // SHARD_BYTES))
-    dealt = distinct.join(shards.where("open"), "part").withColumn("shard", F.when(
-        F.col("shards") == 1, F.pmod(F.xxhash64("part"), F.lit(n_shards))).otherwise(
-        F.xxhash64("part", F.pmod("passage", "shards"))))
     schema = "part long, passage long, first long, last long"
-    inside = dealt.groupBy("shard").applyInArrow(_in_shard, schema)
-    across = _fingerprints(dealt.where("shards > 1")).groupBy("part", "range").applyInArrow(_across_shards, schema)
-    copies = sizes.where("times > 1").select("part", "passage", F.lit(0).cast("long").alias("first"), F.col("windows").alias("last"))
+    bodies = passages.where("bytes is not null")
+    shard = F.when(F.col("shards") == 1, F.col("shard")).otherwise(F.xxhash64("part", F.pmod("passage", "shards")))
+    inside = bodies.select("part", "passage", "bytes", shard.alias("shard")).groupBy("shard").applyInArrow(_in_shard, schema)
+    across = _fingerprints(bodies.where("shards > 1")).groupBy("part", "range").applyInArrow(_across_shards, schema)
+    shared = passages.where("shards > 0").select("row_key", "at", "part", "passage", "windows")
+    copies = shared.groupBy("part", "passage").agg(F.count("*").alias("times"), F.max("windows").alias("last")).where(
+        "times > 1").select("part", "passage", F.lit(0).cast("long").alias("first"), "last")
     repeated = copies.unionByName(inside).unionByName(across)
-    spans = passages.select("row_key", "at", "part", "passage").join(repeated, ["part", "passage"])
-    return spans.groupBy("row_key").agg(F.collect_list(F.struct(
-        (F.col("at") + F.col("first")).alias("first"), (F.col("at") + F.col("last") + LENGTH - 1).alias("last"))).alias("spans"))
+    spans = shared.join(repeated, ["part", "passage"]).select("row_key", F.col("at") + F.col("first"), F.col("at") + F.col("last"))
+    alone = passages.where("shards = 0").select("row_key", "at", F.col("at") + F.col("windows"))
+    spans = spans.union(alone).toDF("row_key", "first", "last")
+    return spans.groupBy("row_key").agg(F.collect_list(
+        F.struct("first", (F.col("last") + LENGTH - 1).alias("last"))).alias("spans"))
 
 
 def _merged(spans: pa.Array | None, size: int) -> np.ndarray:
