@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.llm.flat import mix, prefix_hash, span_hash, spread, strings, utf8
+from orderflow.llm.flat import prefix_hash, span_hash, spread, strings, utf8
 from orderflow.llm.storage import stored
 from orderflow.llm.suffix_array import repeated_starts
 
@@ -161,16 +161,21 @@ def _in_shard(rows: pa.Table) -> pa.Table:
 
 
 def _fingerprints(passages: DataFrame) -> DataFrame:
-    """The windows' fingerprints with their place, dealt to as many ranges as their hash has shards."""
+    """The windows' fingerprints with their place, dealt to as many ranges as their hash has
+    shards. The range follows from where the least part stands in the window, which is alike
+    in equal windows, so neighbours mostly stay together."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
                 text = np.frombuffer(batch.column(2)[i].as_buffer(), np.uint8)
-                place = np.arange(len(text) - LENGTH + 1)
-                marks = span_hash(prefix_hash(text), place, place + LENGTH)
-                ranges = (mix(marks) % np.uint64(batch.column(3)[i].as_py())).astype(np.int64)
-                order = np.lexsort((marks, ranges))
+                sums, starts = prefix_hash(text), np.arange(len(text) - GRAM + 1)
+                place = starts[: len(text) - LENGTH + 1]
+                marks = span_hash(sums, place, place + LENGTH)
+                least = np.int64(batch.column(0)[i].as_py()).view(np.uint64)
+                held = np.flatnonzero(span_hash(sums, starts, starts + GRAM) == least)
+                ranges = (held[np.searchsorted(held, place)] - place) * batch.column(3)[i].as_py() // PARTS
+                order = np.lexsort((place, ranges))
                 names, first = np.unique(ranges[order], return_index=True)
                 split = lambda x: pa.array([p.tobytes() for p in np.split(x[order], first[1:])], pa.binary())
                 same = lambda c: pa.array([batch.column(c)[i].as_py()] * len(names), pa.int64())
@@ -189,8 +194,9 @@ def _across_shards(rows: pa.Table) -> pa.Table:
     every = np.sort(np.concatenate(marks))
     runs = []
     for own, at in zip(marks, places):
-        repeated = np.sort(at[np.searchsorted(every, own, "right") - np.searchsorted(every, own) > 1])
-        runs.append(np.stack([repeated, repeated + 1], 1))
+        repeated = at[np.searchsorted(every, own, "right") - np.searchsorted(every, own) > 1]
+        breaks = np.flatnonzero(np.diff(repeated) != 1) + 1
+        runs.append(np.array([(r[0], r[-1] + 1) for r in np.split(repeated, breaks) if len(r)], np.int64).reshape(-1, 2))
     return _table_of(rows, runs)
 
 
