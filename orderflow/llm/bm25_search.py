@@ -24,6 +24,8 @@ from orderflow.llm.storage import stored
 
 K1, B = 1.2, 0.75
 BLOCK_DOCS = 64
+#: Relative error that scores in single precision may have.
+SLACK = 1e-4
 #: A list is long if it holds more than this part of a shard's documents.
 LONG = 1 / 32
 #: Query terms that are searched in one pass; they are broadcast, at 16 bytes each.
@@ -103,38 +105,73 @@ class Shard:
     """An inverted index over some documents for the terms of a block of queries."""
 
     def __init__(self, ids: np.ndarray, doc: np.ndarray, term: np.ndarray, score: np.ndarray, n_terms: int):
+        place = self._alike(doc, term, len(ids), n_terms)
+        ids, doc = ids[np.argsort(place)], place[doc]
         order = np.lexsort((doc, term))
         self.ids, self.doc, self.score = ids, doc[order], score[order]
-        self.at = np.searchsorted(term[order], np.arange(n_terms + 1))
+        self.term = term[order]
+        self.at = np.searchsorted(self.term, np.arange(n_terms + 1))
+        self.by_doc = np.argsort(self.doc, kind="stable")
+        self.asked = np.zeros(n_terms, bool)
         self.size = np.diff(self.at)
         self.long = np.full(n_terms, -1)
         often = np.flatnonzero(self.size > max(8, LONG * len(ids)))
         self.long[often] = np.arange(len(often))
-        rows = -(-len(ids) // BLOCK_DOCS) * BLOCK_DOCS
-        self.scores = np.zeros((rows, len(often)))
-        for column, t in enumerate(often.tolist()):
+        self.blocks = -(-len(ids) // BLOCK_DOCS)
+        self.held = np.searchsorted(self.doc[self.by_doc], np.arange(self.blocks * BLOCK_DOCS + 1))
+        scores = np.zeros((len(often), self.blocks * BLOCK_DOCS), np.float32)
+        for row, t in enumerate(often.tolist()):
             part = slice(self.at[t], self.at[t + 1])
-            self.scores[self.doc[part], column] = self.score[part]
-        self.most = self.scores.reshape(-1, BLOCK_DOCS, len(often)).max(1)
+            scores[row, self.doc[part]] = self.score[part]
+        self.scores = scores.reshape(len(often), self.blocks, BLOCK_DOCS)
+        self.most = self.scores.max(2)
+
+    @staticmethod
+    def _alike(doc: np.ndarray, term: np.ndarray, n_docs: int, n_terms: int) -> np.ndarray:
+        """A place for each document: those with the same commonest term, and of like length,
+        stand together, which keeps the blocks' maxima close to the scores."""
+        common = np.bincount(term, minlength=n_terms)
+        first = np.zeros(n_docs, np.int64)
+        np.maximum.at(first, doc, common[term].astype(np.int64) * n_terms + term)
+        place = np.empty(n_docs, np.int64)
+        place[np.lexsort((np.bincount(doc, minlength=n_docs), first))] = np.arange(n_docs)
+        return place
 
     def best(self, terms: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and scores of the k best documents that hold one of the terms."""
         long = self.long[terms]
         short, long = terms[(long < 0) & (self.size[terms] > 0)], long[long >= 0]
         places = spread(self.at[short], self.size[short])
-        partial = np.bincount(self.doc[places], self.score[places], len(self.ids))
-        limit = partial + np.repeat(self.most[:, long].sum(1), BLOCK_DOCS)[: len(partial)]
-        full = lambda docs: partial[docs] + self.scores[docs[:, None], long].sum(1)
-        if len(partial) > k:
-            likely = np.argpartition(limit, -k)[-k:]
-            least = full(likely).min()
-            docs = np.flatnonzero((limit >= least - 1e-9) & (limit > 0))
-        else:
-            docs = np.flatnonzero(limit > 0)
-        score = np.round(full(docs), 9)
-        top = np.lexsort((self.ids[docs], -score))[:k]
-        top = top[score[top] > 0]
-        return self.ids[docs[top]], score[top]
+        partial = np.bincount(self.doc[places], self.score[places], self.blocks * BLOCK_DOCS).reshape(-1, BLOCK_DOCS)
+        limit = partial.max(1) + self.most[long].sum(0)
+
+        def near(chosen: np.ndarray) -> np.ndarray:
+            """The scores of whole blocks in single precision."""
+            total = partial[chosen].astype(np.float32)
+            for row in long:
+                total += self.scores[row] if len(chosen) == self.blocks else self.scores[row, chosen]
+            return total
+
+        found = near(np.argsort(-limit)[: 2 + k // BLOCK_DOCS]).ravel()
+        least = np.partition(found, -k)[-k] * (1 - SLACK) if len(found) >= k else 0
+        chosen = np.flatnonzero((limit * (1 + SLACK) >= least) & (limit > 0))
+        score = near(chosen)
+        if score.size > k:
+            least = max(least, np.partition(score.ravel(), -k)[-k] * (1 - SLACK))
+        block, place = np.nonzero((score >= least) & (score > 0))
+        docs = chosen[block] * BLOCK_DOCS + place
+        exact = np.round(self._exact(docs, terms), 9)
+        top = np.lexsort((self.ids[docs], -exact))[:k]
+        return self.ids[docs[top]], exact[top]
+
+    def _exact(self, docs: np.ndarray, terms: np.ndarray) -> np.ndarray:
+        """Scores in double precision, added up in the order of the terms."""
+        sizes = self.held[docs + 1] - self.held[docs]
+        places = self.by_doc[spread(self.held[docs], sizes)]
+        self.asked[terms] = True
+        score = np.where(self.asked[self.term[places]], self.score[places], 0)
+        self.asked[terms] = False
+        return np.bincount(np.repeat(np.arange(len(docs)), sizes), score, len(docs))
 
 
 def _search(docs: DataFrame, block: QueryBlock, mean_words: float, k: int) -> DataFrame:
