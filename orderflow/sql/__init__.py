@@ -2,8 +2,9 @@
 
 Each ``<job>.sql`` is a query over the raw tables registered as views under
 their own names; :func:`reference_sql` prefixes it with the shared
-definitions in ``prelude.sql`` (the staged tables after both runs, the fact,
-the published fact and the published sales).
+definitions in ``prelude.sql`` (the staged tables after both runs, the
+published fact and the published sales).  Statements about the marts expect
+these as tables; the tests build them row by row in plain Python.
 """
 
 from __future__ import annotations

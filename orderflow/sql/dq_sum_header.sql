@@ -1,10 +1,7 @@
-WITH failures AS (
-  SELECT s.order_id FROM stg_order_item s JOIN tgt_sales t ON s.order_id = t.order_id
-  GROUP BY s.order_id HAVING sum(s.amount) <> max(t.total_amount))
 SELECT CAST(('0x' || substr(md5(CAST(b.etl_nr AS VARCHAR) || '-TGT_SALES'), 1, 15)) AS BIGINT) AS dq_header_sk,
   'TGT_SALES' AS target_table_nm, 'SOURCE_TARGET_SUM_CHECK' AS dq_type_dc, b.controlm_o_dt,
-  CASE WHEN (SELECT count(*) FROM failures) = 0 THEN 'P' ELSE 'F' END AS status_cd,
-  CAST((SELECT count(*) FROM failures) AS BIGINT) AS failed_cnt,
+  CASE WHEN (SELECT count(*) FROM sum_failures) = 0 THEN 'P' ELSE 'F' END AS status_cd,
+  CAST((SELECT count(*) FROM sum_failures) AS BIGINT) AS failed_cnt,
   CAST((SELECT count(*) FROM tgt_sales) AS BIGINT) AS total_cnt, b.etl_nr, b.etl_recorded_gmts,
   'STG_ORDER_ITEM' AS source_table_nm
 FROM audit_batch b

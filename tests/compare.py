@@ -9,13 +9,18 @@ import math
 
 import duckdb
 
+import order_model
+
 TABLES = ["etl_batches", "raw_customer_src", "raw_order_src", "raw_order_item_src", "raw_payment_src"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
+    """The raw tables as views, and the marts that the plain-Python model builds from them."""
     con = duckdb.connect()
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    for name, table in order_model.marts(folder).items():
+        con.register(name, table)
     return con
 
 
