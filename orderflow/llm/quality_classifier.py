@@ -21,6 +21,8 @@ from orderflow.llm.flat import BLOCK, blocks, mix, prefix_hash, runs, span_hash,
 
 BUCKETS = 1 << 16
 DIMENSIONS, NONZERO, REACH, HIDDEN = 64, 4, 2, 16
+#: Units whose neighbours are added up at once, which bounds the driver's memory.
+GROUP = 1 << 18
 FORMS = ("symbol", "capitals", "capitalized", "number", "repeated", "plain")
 
 _CLASS = np.zeros(256, np.uint8)
@@ -60,19 +62,22 @@ def word_vectors(texts: list[np.ndarray]) -> np.ndarray:
     """Unit vectors in the direction of the neighbours' summed index vectors; units that the
     texts lack have their own index vector alone."""
     at, sign = index_entries()
-    cells = BUCKETS * DIMENSIONS
-
-    def summed(to: np.ndarray, of: np.ndarray) -> np.ndarray:
-        return sum(np.bincount(to * DIMENSIONS + at[of, k], sign[of, k], cells) for k in range(NONZERO))
-
-    every = np.arange(BUCKETS)
-    context = summed(every, every)
-    ids = np.concatenate(texts).astype(np.int64)
-    text = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
-    for step in range(1, 2 * REACH + 1):
-        together = text[step:] == text[:-step]
-        after, before = ids[step:][together], ids[:-step][together]
-        context += summed(after, before) + summed(before, after)
+    context = np.zeros(BUCKETS * DIMENSIONS)
+
+    def add(to: np.ndarray, of: np.ndarray) -> None:
+        for k in range(NONZERO):
+            np.add.at(context, to * DIMENSIONS + at[of, k], sign[of, k])
+
+    add(np.arange(BUCKETS), np.arange(BUCKETS))
+    size = np.cumsum([len(t) for t in texts])
+    for group in np.split(np.arange(len(texts)), np.searchsorted(size, np.arange(GROUP, size[-1], GROUP))):
+        ids = np.concatenate([np.zeros(0, np.uint16), *(texts[i] for i in group)]).astype(np.int32)
+        text = np.repeat(group, [len(texts[i]) for i in group])
+        for step in range(1, 2 * REACH + 1):
+            together = text[step:] == text[:-step]
+            after, before = ids[step:][together], ids[:-step][together]
+            add(after, before)
+            add(before, after)
     context = context.reshape(BUCKETS, DIMENSIONS)
     return (context / np.maximum(np.linalg.norm(context, axis=1, keepdims=True), 1e-6)).astype(np.float32)
 
