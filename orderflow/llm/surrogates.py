@@ -13,6 +13,7 @@ from __future__ import annotations
 import functools
 import re
 from collections.abc import Iterator
+from itertools import takewhile
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -92,7 +93,7 @@ def _relaid(digits: str, form: str) -> str:
 
 def _numbers(value: str, key: str, kind: str) -> str:
     digits = "".join(str(int(c)) for c in value if c.isdecimal())
-    kept = digits[: len(re.match(r"\+?(\d*)", value)[1])] if kind == "phone" and value[0] == "+" else ""
+    kept = digits[:1] if kind == "phone" and value[0] == "+" else ""
     new = digits[len(kept):]
     while True:
         new = next_of_shape(new, f"{key}/{kind}{kept}")
@@ -145,10 +146,14 @@ def entities(text: str) -> Iterator[tuple[str, int, int, str]]:
         group = f"{kind}_value" if f"{kind}_value" in m.groupdict() and m[f"{kind}_value"] else kind
         if kind == "phone" and sum(c.isdecimal() for c in m[0]) < (8 if m[0][0] in "+(" else 9):
             continue
-        if kind == "name" and not m[group][0].isupper():
-            continue
-        gender = TITLES[re.match(r"\w+", m[0])[0]] if kind == "name" else ""
-        yield kind, m.start(group), m.end(group), gender
+        gender, end = "", m.end(group)
+        if kind == "name":
+            gender, end = TITLES[re.match(r"\w+", m[0])[0]], m.start(group)
+            for word in takewhile(lambda w: w[0][0].isupper(), re.finditer(r"\S+", m[group])):
+                end = m.start(group) + word.end()
+            if end == m.start(group):
+                continue
+        yield kind, m.start(group), end, gender
 
 
 def replace_entities(text: str, key: str) -> tuple[str, list[tuple[str, str, str]]]:

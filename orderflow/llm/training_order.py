@@ -66,8 +66,8 @@ def training_sequences(docs: DataFrame, vocabulary: str, key: str, length: int =
 def write_shards(sequences: DataFrame, path: str, shards: int) -> None:
     """Write the sequences to at most `shards` files, in slot order within and across files."""
     shard = F.floor(F.col("slot") / F.lit(-(-SLOTS // shards))).cast("int")
-    spread = sequences.repartition(shards, shard).sortWithinPartitions("slot")
-    spread.select(shard.alias("shard"), F.col("tokens").cast("string").alias("value")).write.partitionBy(
+    dealt = sequences.withColumn("shard", shard).repartition(shards, "shard").sortWithinPartitions("shard", "slot")
+    dealt.select("shard", F.col("tokens").cast("string").alias("value")).write.partitionBy(
         "shard").option("lineSep", "\0" * TRAILER).text(path)
 
 
