@@ -26,6 +26,14 @@ LENGTH, GRAM = 400, 128
 PARTS = LENGTH - GRAM + 1
 #: Passages in a shard, and documents with one hash whose passages stay in one shard.
 PASSAGES, TOGETHER = 2000, 1000
+#: The column `runs` in order, with runs that touch or overlap made one.
+TOUCHING = """
+    aggregate(array_sort(runs), cast(array() as array<struct<first: bigint, last: bigint>>), (done, run) ->
+        if(run.first <= try_element_at(done, -1).last,
+           concat(slice(done, 1, size(done) - 1),
+                  array(named_struct('first', done[size(done) - 1].first,
+                                     'last', greatest(done[size(done) - 1].last, run.last)))),
+           concat(done, array(run))))"""
 
 
 def _filed(text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -215,16 +223,19 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     bodies = passages.where("bytes is not null")
     shard = F.when(F.col("shards") == 1, F.col("shard")).otherwise(F.xxhash64("part", F.pmod("passage", "shards")))
     inside = bodies.select("part", "passage", "bytes", shard.alias("shard")).groupBy("shard").applyInArrow(_in_shard, schema)
-    across = _fingerprints(bodies.where("shards > 1")).groupBy("part", "range").applyInArrow(_across_shards, schema)
+    once = bodies.where("shards > 1").dropDuplicates(["part", "passage"])
+    across = _fingerprints(once).groupBy("part", "range").applyInArrow(_across_shards, schema)
     shared = passages.where("shards > 0").select("row_key", "at", "part", "passage", "windows")
     copies = shared.groupBy("part", "passage").agg(F.count("*").alias("times"), F.max("windows").alias("last")).where(
         "times > 1").select("part", "passage", F.lit(0).cast("long").alias("first"), "last")
-    repeated = copies.unionByName(inside).unionByName(across)
-    spans = shared.join(repeated, ["part", "passage"]).select("row_key", F.col("at") + F.col("first"), F.col("at") + F.col("last"))
-    alone = passages.where("shards = 0").select("row_key", "at", F.col("at") + F.col("windows"))
-    spans = spans.union(alone).toDF("row_key", "first", "last")
-    return spans.groupBy("row_key").agg(F.collect_list(
-        F.struct("first", (F.col("last") + LENGTH - 1).alias("last"))).alias("spans"))
+    repeated = copies.unionByName(inside).unionByName(across).groupBy("part", "passage").agg(
+        F.collect_set(F.struct("first", "last")).alias("runs")).withColumn("runs", F.expr(TOUCHING))
+    alone = passages.where("shards = 0").select(
+        "row_key", "at", F.array(F.struct(F.lit(0).cast("long").alias("first"), F.col("windows").alias("last"))).alias("runs"))
+    spans = shared.join(repeated, ["part", "passage"]).select("row_key", "at", "runs").unionByName(alone)
+    placed = F.transform("runs", lambda run: F.struct(
+        (F.col("at") + run["first"]).alias("first"), (F.col("at") + run["last"] + (LENGTH - 1)).alias("last")))
+    return spans.groupBy("row_key").agg(F.flatten(F.collect_list(placed)).alias("spans"))
 
 
 def _merged(spans: pa.Array | None, size: int) -> np.ndarray:
