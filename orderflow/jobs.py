@@ -4,7 +4,9 @@ Each job takes ``(spark, folder)``: ``folder`` holds ``raw_customer_src``,
 ``raw_order_src``, ``raw_order_item_src``, ``raw_payment_src`` and
 ``etl_batches`` as Parquet.  Jobs that store tables write them in a new
 folder under the session's shared checkpoint folder (``spark.checkpoint.dir``)
-and return a DataFrame read back from storage.
+and return a DataFrame read back from storage.  Replays and streams also take
+``kept_in``, a shared folder for their tables and progress: called again with
+the same one, they continue after the last completed batch.
 
 The two-run scenario used by most jobs: run 1 loads the deliveries up to
 :data:`FIRST_LOAD_UPTO` into empty targets, run 2 offers every delivered row.
@@ -43,8 +45,11 @@ AUDIT_BATCH = 20260202001
 DEFAULT_BATCH = 0
 
 
-def workspace(spark: SparkSession) -> TableStore:
-    """A fresh store under the session's shared checkpoint folder."""
+def workspace(spark: SparkSession, kept_in: str | None = None) -> TableStore:
+    """The store in ``kept_in``, or a fresh one under the session's shared
+    checkpoint folder."""
+    if kept_in:
+        return TableStore(spark, kept_in)
     root = shared_root(spark)
     if not root:
         raise RuntimeError("set spark.checkpoint.dir to a folder all executors share")
@@ -218,19 +223,16 @@ def dq_gross_detail_order_product_id(spark: SparkSession, folder: str) -> DataFr
     return _batch_rows(audits.read_audit(load.store, audits.GROSS_DETAIL, detail=True), DEFAULT_BATCH)
 
 
-def _sum_audit(load: TwoRunLoad) -> None:
-    audits.sum_audit(load.store, load.staged("raw_order_item_src"), load.publish_sales("append"), _audit_context(load))
-
-
 def dq_sum_header(spark: SparkSession, folder: str) -> DataFrame:
     load = two_run_load(spark, folder)
-    _sum_audit(load)
+    audits.sum_audit_header(load.store, load.staged("raw_order_item_src"), load.publish_sales("append"),
+                            _audit_context(load))
     return _batch_rows(audits.read_audit(load.store, audits.SUM_HEADER), AUDIT_BATCH)
 
 
 def dq_sum_detail(spark: SparkSession, folder: str) -> DataFrame:
     load = two_run_load(spark, folder)
-    _sum_audit(load)
+    audits.sum_audit(load.store, load.staged("raw_order_item_src"), load.publish_sales("append"), _audit_context(load))
     return _batch_rows(audits.read_audit(load.store, audits.SUM_DETAIL, detail=True), AUDIT_BATCH)
 
 
@@ -289,16 +291,16 @@ def audit_header_keys(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def nightly_batch_run(spark: SparkSession, folder: str) -> DataFrame:
+def nightly_batch_run(spark: SparkSession, folder: str, kept_in: str | None = None) -> DataFrame:
     from orderflow.plans.nightly import nightly_replay
 
-    return nightly_replay(workspace(spark), RawTables.load(spark, folder))
+    return nightly_replay(workspace(spark, kept_in), RawTables.load(spark, folder))
 
 
-def staging_batch_replay(spark: SparkSession, folder: str) -> DataFrame:
+def staging_batch_replay(spark: SparkSession, folder: str, kept_in: str | None = None) -> DataFrame:
     from orderflow.plans.nightly import replay_staging
 
-    return replay_staging(workspace(spark), RawTables.load(spark, folder))
+    return replay_staging(workspace(spark, kept_in), RawTables.load(spark, folder))
 
 
 # ---- reconciliation --------------------------------------------------------------
@@ -554,7 +556,7 @@ def payment_failure_model(spark: SparkSession, folder: str) -> DataFrame:
     from orderflow.operators.model import payment_failure_scores
 
     raw = RawTables.load(spark, folder)
-    return payment_failure_scores(raw.customers, raw.orders, raw.items, raw.payments)
+    return payment_failure_scores(raw.customers, raw.orders, raw.items, raw.payments, workspace(spark))
 
 
 def order_revenue_forecast(spark: SparkSession, folder: str, days: int = 28) -> DataFrame:
@@ -568,36 +570,36 @@ def order_revenue_forecast(spark: SparkSession, folder: str, days: int = 28) ->
 
 # ---- streams -----------------------------------------------------------------------
 
-def _stream_run(spark: SparkSession, folder: str, name: str, table: str):
+def _stream_run(spark: SparkSession, folder: str, name: str, table: str, kept_in: str | None):
     from orderflow.streaming import jobs as streams
 
-    store = workspace(spark)
+    store = workspace(spark, kept_in)
     # The glob matches the table whether it is one file or a folder of part files.
     source = f"{folder.rstrip('/')}/{table}.parquet*"
     return streams, store, source, f"{store.root}/_checkpoints/{name}"
 
 
-def stream_latest_orders(spark: SparkSession, folder: str) -> DataFrame:
+def stream_latest_orders(spark: SparkSession, folder: str, kept_in: str | None = None) -> DataFrame:
     """Current version of every order, from the order change rows read as a stream."""
-    streams, store, source, ckpt = _stream_run(spark, folder, "latest_orders", "raw_order_src")
+    streams, store, source, ckpt = _stream_run(spark, folder, "latest_orders", "raw_order_src", kept_in)
     return streams.latest_orders(spark, source, store, ckpt)
 
 
-def stream_payment_status_counts(spark: SparkSession, folder: str) -> DataFrame:
-    streams, store, source, ckpt = _stream_run(spark, folder, "payment_status_counts", "raw_payment_src")
+def stream_payment_status_counts(spark: SparkSession, folder: str, kept_in: str | None = None) -> DataFrame:
+    streams, store, source, ckpt = _stream_run(spark, folder, "payment_status_counts", "raw_payment_src", kept_in)
     return streams.payment_status_counts(spark, source, store, ckpt)
 
 
-def stream_dedup_payments(spark: SparkSession, folder: str) -> DataFrame:
-    streams, store, source, ckpt = _stream_run(spark, folder, "dedup_payments", "raw_payment_src")
+def stream_dedup_payments(spark: SparkSession, folder: str, kept_in: str | None = None) -> DataFrame:
+    streams, store, source, ckpt = _stream_run(spark, folder, "dedup_payments", "raw_payment_src", kept_in)
     return streams.dedup_payments(spark, source, store, ckpt)
 
 
-def stream_hourly_payments_windowed(spark: SparkSession, folder: str) -> DataFrame:
-    streams, store, source, ckpt = _stream_run(spark, folder, "hourly_payments", "raw_payment_src")
+def stream_hourly_payments_windowed(spark: SparkSession, folder: str, kept_in: str | None = None) -> DataFrame:
+    streams, store, source, ckpt = _stream_run(spark, folder, "hourly_payments", "raw_payment_src", kept_in)
     return streams.hourly_payments(spark, source, store, ckpt)
 
 
-def stream_stage_order_items(spark: SparkSession, folder: str) -> DataFrame:
-    streams, store, source, ckpt = _stream_run(spark, folder, "stage_order_items", "raw_order_item_src")
+def stream_stage_order_items(spark: SparkSession, folder: str, kept_in: str | None = None) -> DataFrame:
+    streams, store, source, ckpt = _stream_run(spark, folder, "stage_order_items", "raw_order_item_src", kept_in)
     return streams.stage_order_items(spark, source, store, ckpt)

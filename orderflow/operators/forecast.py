@@ -2,8 +2,9 @@
 
 The history is the realized line amount per order date.  The model is a
 least-squares linear trend over the day number, scaled by a weekday factor
-(the mean ratio of actual to trend per weekday) and a calendar-month factor
-(the same per month of year, which carries the year-end peak).  Everything
+(actual to trend revenue per weekday) and a calendar-month factor (the same per
+month of year, which carries the year-end peak).  As a month has few days, its
+factor is drawn towards 1 by :data:`MONTH_PRIOR` days without a peak.  Everything
 is fitted with Spark aggregates over the daily series, whose size is bounded
 by the number of calendar days, and the forecast days are generated with
 ``sequence``; no rows pass through the driver.
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 REALIZED = "REVENUE_REALIZED"
+MONTH_PRIOR = 90
 
 
 def daily_realized(fact: DataFrame) -> DataFrame:
@@ -48,12 +50,12 @@ def revenue_forecast(fact: DataFrame, start: dt.date, days: int = 28, origin: dt
         "mt", "ma").select("slope", (F.col("ma") - F.col("slope") * F.col("mt")).alias("intercept"))
     trend = F.greatest(F.col("intercept") + F.col("slope") * F.col("t"), F.lit(0.0))
     fitted = hist.crossJoin(F.broadcast(fit)).withColumn("trend", trend)
-    ratio = F.when(F.col("trend") > 0, F.col("amount") / F.col("trend"))
-    dow = fitted.groupBy("dow").agg(F.coalesce(F.avg(ratio), F.lit(1.0)).alias("dow_factor"))
-    fitted = fitted.join(F.broadcast(dow), "dow")
-    moy = fitted.groupBy("moy").agg(
-        F.coalesce(F.avg(F.when(F.col("trend") * F.col("dow_factor") > 0,
-                                F.col("amount") / (F.col("trend") * F.col("dow_factor")))), F.lit(1.0)).alias("moy_factor"))
+    total = F.sum("trend")
+    dow = fitted.groupBy("dow").agg(F.coalesce(F.sum("amount") / F.when(total > 0, total), F.lit(1.0)).alias("dow_factor"))
+    expected = fitted.join(F.broadcast(dow), "dow").withColumn("expected", F.col("trend") * F.col("dow_factor"))
+    total, prior = F.sum("expected"), MONTH_PRIOR * F.avg("expected")
+    moy = expected.groupBy("moy").agg(F.coalesce(
+        (F.sum("amount") + prior) / F.when(total > 0, total + prior), F.lit(1.0)).alias("moy_factor"))
     future = fact.sparkSession.range(1).select(
         F.explode(F.sequence(F.lit(start), F.date_add(F.lit(start), days - 1))).alias("order_date"))
     out = (_features(future, origin).crossJoin(F.broadcast(fit)).withColumn("trend", trend)

@@ -76,10 +76,10 @@ def upsert_with_policy(existing: DataFrame, batch: DataFrame, keys: list[str], o
             raise DuplicateKeyError(f"batch repeats key {tuple(repeated[0])[:-1]}")
         return upsert_by_key(existing, batch, keys)
     if on_duplicate == "latest":
-        if len(keys) != 1 or not order:
-            raise ValueError("'latest' needs one key column and an order")
-        keyed = F.col(keys[0]).isNotNull()
-        latest = latest_per_key(batch.filter(keyed), keys[0], order).unionByName(batch.filter(~keyed))
+        if not order:
+            raise ValueError("'latest' needs an order")
+        keyed = _all([F.col(k).isNotNull() for k in keys])
+        latest = latest_per_key(batch.filter(keyed), keys, order).unionByName(batch.filter(~keyed))
         return upsert_by_key(existing, latest, keys)
     raise ValueError(f"unknown on_duplicate policy {on_duplicate!r}")
 
@@ -135,17 +135,19 @@ def full_load(visible: DataFrame, existing: DataFrame | None, key: str, flag: st
     return LoadStep(upsert_by_key(existing, visible, [key], flag), visible)
 
 
-def latest_per_key(df: DataFrame, key: str, order: list[str]) -> DataFrame:
-    """One row per ``key``: the greatest by ``order`` compared left to right,
+def latest_per_key(df: DataFrame, key: str | list[str], order: list[str]) -> DataFrame:
+    """One row per ``key`` (a column or several): the greatest by ``order`` compared left to right,
     NULL lowest.  ``order`` should name every other column, so that two rows
     tie only when they are exact repeats, which then count once.
 
     This is a grouped ``max`` over a struct, so it aggregates partially on the
     map side before the shuffle; no window sorts a whole key group.
     """
-    others = [c for c in df.columns if c != key and c not in order]
+    keys = [key] if isinstance(key, str) else key
+    others = [c for c in df.columns if c not in keys and c not in order]
     best = F.max(F.struct(*[F.col(c) for c in order + others])).alias("_best")
-    return df.groupBy(key).agg(best).select(key, *[F.col(f"_best.{c}").alias(c) for c in order + others]).select(*df.columns)
+    return df.groupBy(*keys).agg(best).select(
+        *keys, *[F.col(f"_best.{c}").alias(c) for c in order + others]).select(*df.columns)
 
 
 def latest_load(visible: DataFrame, existing: DataFrame | None, key: str, order: list[str],

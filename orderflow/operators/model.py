@@ -11,7 +11,9 @@ its mean predicted probability tracks the failure rate.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+import uuid
+
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -20,6 +22,8 @@ from pyspark.sql import functions as F
 
 from orderflow.functions.expressions import datediff_minutes
 from orderflow.operators.incremental import latest_per_key
+from orderflow.operators.joins import hot_key_join, hot_keys
+from orderflow.sources.store import TableStore
 
 # Tie-break of a payment's current version, after updated_ts and etl_nr.
 PAYMENT_RANK = ["updated_ts", "etl_nr", "payment_status", "payment_mode", "payment_amount", "payment_ts", "order_id"]
@@ -51,7 +55,8 @@ def payment_features(customers: DataFrame, orders: DataFrame, items: DataFrame,
         ["updated_ts", "etl_nr", "country_code"]).select("customer_id", "country_code")
     lines = items.groupBy("order_id").agg(F.count(F.lit(1)).alias("lines"), F.sum("amount").alias("order_amount"))
     x = (current.join(versions, "payment_id").join(siblings, "payment_id")
-         .join(order, "order_id", "left").join(customer, "customer_id", "left").join(lines, "order_id", "left"))
+         .join(order, "order_id", "left").join(lines, "order_id", "left"))
+    x = hot_key_join(x, customer, "customer_id", "left", hot=hot_keys(orders, "customer_id"))
     latency = datediff_minutes("order_created_ts", "payment_ts")
     amount = F.col("payment_amount").cast("double")
     order_amount = F.col("order_amount").cast("double")
@@ -76,22 +81,28 @@ def payment_features(customers: DataFrame, orders: DataFrame, items: DataFrame,
 
 
 def _pipeline() -> Pipeline:
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in CATEGORIES]
+    idx = StringIndexer(inputCols=CATEGORIES, outputCols=[f"{c}_i" for c in CATEGORIES], handleInvalid="keep")
     ohe = OneHotEncoder(inputCols=[f"{c}_i" for c in CATEGORIES], outputCols=[f"{c}_v" for c in CATEGORIES],
                         handleInvalid="keep")
     num = VectorAssembler(inputCols=NUMBERS, outputCol="num")
     scaled = StandardScaler(inputCol="num", outputCol="num_s")
     features = VectorAssembler(inputCols=[f"{c}_v" for c in CATEGORIES] + ["num_s"], outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.001)
-    return Pipeline(stages=idx + [ohe, num, scaled, features, lr])
+    return Pipeline(stages=[idx, ohe, num, scaled, features, lr])
 
 
 def payment_failure_scores(customers: DataFrame, orders: DataFrame, items: DataFrame, payments: DataFrame,
-                           holdout_modulus: int = 5) -> DataFrame:
+                           store: TableStore, holdout_modulus: int = 5) -> DataFrame:
     """Train on labelled payments with ``payment_id % holdout_modulus != 0``
-    and return ``(payment_id, p_failed)`` for the held-out labelled ones."""
-    examples = payment_features(customers, orders, items, payments).filter(F.col("label").isNotNull())
+    and return ``(payment_id, p_failed)`` for the held-out labelled ones.
+    The examples are stored once, as every step of the fit reads them. The model is stored
+    too: read back, it no longer holds its training summary, which Spark cannot send to
+    tasks in a session that has observed metrics."""
+    examples = store.write("payment_examples", payment_features(customers, orders, items, payments).filter(
+        F.col("label").isNotNull()))
     test = F.col("payment_id") % holdout_modulus == 0
-    model = _pipeline().fit(examples.filter(~test))
+    path = f"{store.root}/payment_failure_model-{uuid.uuid4().hex}"
+    _pipeline().fit(examples.filter(~test)).save(path)
+    model = PipelineModel.load(path)
     scored = model.transform(examples.filter(test))
     return scored.select("payment_id", vector_to_array("probability")[1].alias("p_failed"))

@@ -125,10 +125,13 @@ class TwoRunLoad:
         name = f"{table}:{mode}"
         if name not in self._cache:
             self.hot_customers(1), self.hot_customers(2)
-            self.store.write(table, self.rollup(1))
             if mode == "append":
-                out = self.store.append(table, self.rollup(2))
+                runs = [f"int_sales_order_run{run}" for run in (1, 2)]
+                self.in_parallel(lambda: self.store.write(runs[0], self.rollup(1)),
+                                 lambda: self.store.write(runs[1], self.rollup(2)))
+                out = self.store.link(table, runs)
             elif mode == "upsert":
+                self.store.write(table, self.rollup(1))
                 out = self.republish_sales(table)
             else:
                 raise ValueError(f"unknown publish mode {mode!r}")

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from orderflow.schemas import ETL_BATCHES, RAW_SCHEMAS
 
@@ -44,6 +45,16 @@ class RawTables:
             batches=read_batches(spark, folder),
         )
 
+    @staticmethod
+    def from_catalog(spark: SparkSession, schema: str) -> "RawTables":
+        """The same tables from Spark's catalog; ``schema`` may name its
+        catalog too (``lake.landing``)."""
+        def table(name: str, columns: StructType) -> DataFrame:
+            return spark.table(f"{schema}.{name}").select(*[F.col(c.name).cast(c.dataType) for c in columns])
+
+        sources = ("raw_customer_src", "raw_order_src", "raw_order_item_src", "raw_payment_src")
+        return RawTables(*[table(n, RAW_SCHEMAS[n]) for n in sources], table("etl_batches", ETL_BATCHES))
+
     def by_name(self) -> dict[str, DataFrame]:
         return {
             "raw_customer_src": self.customers,

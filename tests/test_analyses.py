@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from orderflow import jobs
 from orderflow.operators.clusters import customer_clusters
+from orderflow.operators.forecast import daily_realized, revenue_forecast
 from orderflow.operators.model import current_payments
 from orderflow.sources.raw import RawTables
 from orderflow.sources.store import TableStore
@@ -63,6 +66,9 @@ def test_clusters_follow_long_chains(spark):
 
 def test_failure_model_quality(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
+    seen = Observation()  # scoring must also work in a session that has observed metrics
+    spark.range(3).observe(seen, F.count("*").alias("n")).collect()
+    assert seen.get == {"n": 3}
     scores = jobs.payment_failure_model(spark, folder)
     payments = RawTables.load(spark, folder).payments
     labels = current_payments(payments).filter(F.col("payment_status").isin("FAILED", "COMPLETED")).select(
@@ -76,6 +82,22 @@ def test_failure_model_quality(spark, data_dir):
     assert auc >= 0.62 and abs(mean_p - rate) <= 0.03
 
 
+def test_forecast_of_held_out_weeks(spark, data_dir):
+    """Closer than each weekday's average, where a day has enough orders to tell."""
+    fact = jobs.order_line_fact(spark, f"{data_dir}/sf0.1")
+    actual = {r.order_date: float(r.amount) for r in daily_realized(fact).collect()}
+    days = sorted(actual)
+    error = plain = 0.0
+    for back in (28, 56, 84, 112):
+        start = days[-1] - dt.timedelta(days=back - 1)
+        past = [d for d in days if d < start]
+        for r in revenue_forecast(fact.filter(F.col("order_date") < start), start).collect():
+            same_day = [actual[d] for d in past if d.weekday() == r.forecast_date.weekday()]
+            error += abs(float(r.forecast_amount) - actual[r.forecast_date])
+            plain += abs(sum(same_day) / len(same_day) - actual[r.forecast_date])
+    assert error < plain, (error, plain)
+
+
 def test_forecast_shape(spark, data_dir):
     out = jobs.order_revenue_forecast(spark, f"{data_dir}/sf0.01").collect()
     assert len(out) == 28

@@ -78,6 +78,13 @@ def test_gross_detail_fields(spark, store):
     assert d.dq_header_sk == h.dq_header_sk and h.status_cd == "F"
 
 
+def test_gross_detail_by_order_and_product(spark, store):
+    fact = marts.order_line_fact(*golden.frames(spark))
+    audits.gross_audit(store, fact, RunContext(0), quality.RECORD_ID_ORDER_PRODUCT)
+    rows = audits.read_audit(store, audits.GROSS_DETAIL, detail=True).collect()
+    assert [(r.record_id, r.etl_nr) for r in rows] == [("1-P1", 0)]
+
+
 def test_detail_needs_a_stored_header(spark, store):
     fact = marts.order_line_fact(*golden.frames(spark))
     audits.gross_audit_detail(store, fact, RunContext(3))

@@ -92,3 +92,12 @@ def test_duplicate_policies(spark):
     assert latest == sorted([(1, "y", T + dt.timedelta(hours=1)), (2, "b", T), (None, "n", T)], key=repr)
     unique = spark.createDataFrame([(3, "z", T)], SCHEMA)
     assert len(_rows(upsert_with_policy(existing, unique, ["id"], "error"))) == 3
+
+
+def test_latest_of_a_two_column_key(spark):
+    schema = "order_id long, product string, v long"
+    existing = spark.createDataFrame([(1, "a", 0), (1, "b", 0), (2, None, 0)], schema)
+    batch = spark.createDataFrame([(1, "a", 1), (1, "a", 2), (2, None, 1), (2, None, 2)], schema)
+    out = upsert_with_policy(existing, batch, ["order_id", "product"], "latest", ["v"])
+    assert sorted((r.order_id, r.product or "", r.v) for r in out.collect()) == [
+        (1, "a", 2), (1, "b", 0), (2, "", 0), (2, "", 1), (2, "", 2)]
