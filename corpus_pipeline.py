@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from orderflow.llm import packing, quality_classifier, queries, similarity_join, substring_dedup, surrogates
 from orderflow.llm.storage import stored
 
+#: Bytes of a repeated passage: 51 words of one letter and the blanks between them have 101.
+PASSAGE = 100
+
 
 def _as_documents(rows: DataFrame, docs: DataFrame) -> DataFrame:
     """The columns of docs, with n_chars counted again if there is such a column."""
@@ -33,7 +36,7 @@ def drop_similar_texts(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Texts without the long passages that stand elsewhere too."""
-    return _as_documents(substring_dedup.remove_repeated(docs), docs)
+    return _as_documents(substring_dedup.remove_repeated(docs, length=PASSAGE), docs)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -1,6 +1,6 @@
-"""Removes every byte that is covered by a string of LENGTH bytes found elsewhere too.
+"""Removes every byte that is covered by a string of `length` bytes found elsewhere too.
 
-Each window of LENGTH bytes is filed under the least hash of its GRAM-byte parts, which
+Each window of `length` bytes is filed under the least hash of its shorter parts, which
 equal windows share. Only text whose hash occurs twice can repeat. If it does so in one
 document alone, it is judged there; else it is cut out, with the windows' full bytes, and
 brought together by that hash into shards. A shard's
@@ -23,7 +23,6 @@ from orderflow.llm.storage import stored
 from orderflow.llm.suffix_array import repeated_starts
 
 LENGTH, GRAM = 400, 128
-PARTS = LENGTH - GRAM + 1
 #: Passages in a shard, and documents with one hash whose passages stay in one shard.
 PASSAGES, TOGETHER = 2000, 1000
 #: The column `runs` in order, with runs that touch or overlap made one.
@@ -36,39 +35,46 @@ TOUCHING = """
            concat(done, array(run))))"""
 
 
-def _filed(text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _part(length: int) -> int:
+    """The bytes in a part of a window: GRAM, or half a short window."""
+    return max(1, min(GRAM, length // 2))
+
+
+def _filed(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The least part's hash, first window and number of windows of each run of windows
     that are filed under the same hash, and the hashes of all parts. The text has at least
-    LENGTH bytes."""
-    starts = np.arange(len(text) - GRAM + 1)
-    parts = span_hash(prefix_hash(text), starts, starts + GRAM)
-    rows = -(-len(parts) // PARTS)
-    padded = np.full(rows * PARTS, np.iinfo(np.uint64).max, np.uint64)
+    `length` bytes."""
+    part = _part(length)
+    in_window = length - part + 1
+    starts = np.arange(len(text) - part + 1)
+    parts = span_hash(prefix_hash(text), starts, starts + part)
+    rows = -(-len(parts) // in_window)
+    padded = np.full(rows * in_window, np.iinfo(np.uint64).max, np.uint64)
     padded[: len(parts)] = parts
-    padded = padded.reshape(rows, PARTS)
+    padded = padded.reshape(rows, in_window)
     forth = np.minimum.accumulate(padded, 1).ravel()
     back = np.minimum.accumulate(padded[:, ::-1], 1)[:, ::-1].ravel()
-    least = np.minimum(back[: len(text) - LENGTH + 1], forth[PARTS - 1 : len(parts)])
+    least = np.minimum(back[: len(text) - length + 1], forth[in_window - 1 : len(parts)])
     first = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
     return least[first], first, np.diff(np.append(first, len(least))), parts
 
 
-def _texts(column: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
+def _texts(column: pa.Array, length: int) -> Iterator[tuple[int, np.ndarray]]:
     data, at = utf8(strings(column))
     for i, (start, end) in enumerate(zip(at[:-1].tolist(), at[1:].tolist())):
-        if end - start >= LENGTH:
+        if end - start >= length:
             yield i, data[start:end]
 
 
-def _hashes(docs: DataFrame) -> DataFrame:
+def _hashes(docs: DataFrame, length: int) -> DataFrame:
     """(row_key, part, times): the hashes each text's windows are filed under, and 2 if the
     text holds that part more than once, else 1."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = batch.column(0).to_numpy()
-            for i, text in _texts(batch.column(1)):
-                least, _, _, parts = _filed(text)
+            for i, text in _texts(batch.column(1), length):
+                least, _, _, parts = _filed(text, length)
                 least, times = np.unique(least, return_counts=True)
                 low = np.sort(parts[parts <= least[-1]])
                 times = np.maximum(times, np.searchsorted(low, least, "right") - np.searchsorted(low, least))
@@ -96,7 +102,7 @@ def _gathered(read):
     return run
 
 
-def _passages(found: DataFrame) -> DataFrame:
+def _passages(found: DataFrame, length: int) -> DataFrame:
     """The runs of windows filed under the hashes in `parts`, which also has their shards:
     row_key, at (first byte), part, shard, shards, windows, passage (a hash of the bytes) and
     bytes, which are null where the task has given them before. Where `shards` is 0, the rows
@@ -106,18 +112,18 @@ def _passages(found: DataFrame) -> DataFrame:
         given: set[tuple[int, int]] = set()
         for batch in batches:
             keys = batch.column(0).to_numpy()
-            for i, text in _texts(batch.column(1)):
+            for i, text in _texts(batch.column(1), length):
                 wanted = batch.column(2)[i].values
                 names = wanted.field("part").to_numpy().view(np.uint64)
                 order = np.argsort(names)
                 names, shards, shard = names[order], wanted.field("shards").to_numpy()[order], wanted.field("shard").to_numpy()[order]
-                least, first, windows, _ = _filed(text)
+                least, first, windows, _ = _filed(text, length)
                 number = np.searchsorted(names, least).clip(max=len(names) - 1)
                 keep = names[number] == least
                 own = keep & (shards[number] == 0)
-                alone = _within(text, first[own], windows[own])
+                alone = _within(text, first[own], windows[own], length)
                 least, first, windows, number = (x[keep & ~own] for x in (least, first, windows, number))
-                ends = first + windows + LENGTH - 1
+                ends = first + windows + length - 1
                 marks = span_hash(prefix_hash(text), first, ends)
                 bodies = []
                 for name, start, end in zip(zip(least.tolist(), marks.tolist()), first.tolist(), ends.tolist()):
@@ -136,13 +142,13 @@ def _passages(found: DataFrame) -> DataFrame:
         _gathered(read), "row_key long, at long, part long, shard long, shards long, windows long, passage long, bytes binary")
 
 
-def _within(text: np.ndarray, first: np.ndarray, windows: np.ndarray) -> np.ndarray:
+def _within(text: np.ndarray, first: np.ndarray, windows: np.ndarray, length: int) -> np.ndarray:
     """Starts and ends of the runs of these windows that repeat among themselves."""
     if not len(first):
         return np.zeros((0, 2), np.int64)
-    sizes = windows + LENGTH - 1
+    sizes = windows + length - 1
     bounds = np.concatenate([[0], np.cumsum(sizes)])
-    repeated = repeated_starts(text[spread(first, sizes)], bounds, LENGTH)
+    repeated = repeated_starts(text[spread(first, sizes)], bounds, length)
     return np.concatenate([_runs(repeated[a:b]) + at for a, b, at in zip(bounds[:-1], bounds[1:], first)])
 
 
@@ -158,31 +164,32 @@ def _table_of(rows: pa.Table, runs: list[np.ndarray]) -> pa.Table:
     return pa.table({"part": picked["part"], "passage": picked["passage"], "first": pairs[:, 0], "last": pairs[:, 1]})
 
 
-def _in_shard(rows: pa.Table) -> pa.Table:
+def _in_shard(rows: pa.Table, length: int) -> pa.Table:
     """Runs of windows that repeat within the shard."""
     _, first = np.unique(rows["passage"].to_numpy(), return_index=True)
     rows = rows.take(pa.array(first))
     bodies = rows["bytes"].combine_chunks().cast(pa.large_binary())
     data, bounds = utf8(bodies.view(pa.large_string()))
-    repeated = repeated_starts(data, bounds, LENGTH)
+    repeated = repeated_starts(data, bounds, length)
     return _table_of(rows, [_runs(repeated[a:b]) for a, b in zip(bounds[:-1], bounds[1:])])
 
 
-def _fingerprints(passages: DataFrame) -> DataFrame:
+def _fingerprints(passages: DataFrame, length: int) -> DataFrame:
     """The windows' fingerprints with their place, dealt to as many ranges as their hash has
     shards. The range follows from where the least part stands in the window, which is alike
     in equal windows, so neighbours mostly stay together."""
+    part = _part(length)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
                 text = np.frombuffer(batch.column(2)[i].as_buffer(), np.uint8)
-                sums, starts = prefix_hash(text), np.arange(len(text) - GRAM + 1)
-                place = starts[: len(text) - LENGTH + 1]
-                marks = span_hash(sums, place, place + LENGTH)
+                sums, starts = prefix_hash(text), np.arange(len(text) - part + 1)
+                place = starts[: len(text) - length + 1]
+                marks = span_hash(sums, place, place + length)
                 least = np.int64(batch.column(0)[i].as_py()).view(np.uint64)
-                held = np.flatnonzero(span_hash(sums, starts, starts + GRAM) == least)
-                ranges = (held[np.searchsorted(held, place)] - place) * batch.column(3)[i].as_py() // PARTS
+                held = np.flatnonzero(span_hash(sums, starts, starts + part) == least)
+                ranges = (held[np.searchsorted(held, place)] - place) * batch.column(3)[i].as_py() // (length - part + 1)
                 order = np.lexsort((place, ranges))
                 names, first = np.unique(ranges[order], return_index=True)
                 split = lambda x: pa.array([p.tobytes() for p in np.split(x[order], first[1:])], pa.binary())
@@ -208,23 +215,24 @@ def _across_shards(rows: pa.Table) -> pa.Table:
     return _table_of(rows, runs)
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
+def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """(row_key, spans) of the texts that have repeated bytes; spans are (first, last) byte
     ranges, last not included, that may overlap. docs has row_key and text."""
-    filed = stored(_hashes(docs), "parts")
+    filed = stored(_hashes(docs, length), "parts")
     often = filed.groupBy("part").agg(F.count("*").alias("texts"), F.max("times").alias("times")).where("texts > 1 or times > 1")
     n_shards = F.lit(max(1, filed.count() // PASSAGES))
     dealt = often.select("part", F.pmod(F.xxhash64("part"), n_shards).alias("shard"),
                          F.when(F.col("texts") == 1, 0).otherwise(F.ceil(F.col("texts") / TOGETHER)).cast("long").alias("shards"))
     parts = filed.join(dealt, "part").groupBy("row_key").agg(F.collect_set(F.struct("part", "shard", "shards")).alias("parts"))
-    passages = stored(_passages(docs.join(parts, "row_key")), "passages")
+    passages = stored(_passages(docs.join(parts, "row_key"), length), "passages")
 
     schema = "part long, passage long, first long, last long"
     bodies = passages.where("bytes is not null")
     shard = F.when(F.col("shards") == 1, F.col("shard")).otherwise(F.xxhash64("part", F.pmod("passage", "shards")))
-    inside = bodies.select("part", "passage", "bytes", shard.alias("shard")).groupBy("shard").applyInArrow(_in_shard, schema)
+    inside = bodies.select("part", "passage", "bytes", shard.alias("shard")).groupBy("shard").applyInArrow(
+        lambda rows: _in_shard(rows, length), schema)
     once = bodies.where("shards > 1").dropDuplicates(["part", "passage"])
-    across = _fingerprints(once).groupBy("part", "range").applyInArrow(_across_shards, schema)
+    across = _fingerprints(once, length).groupBy("part", "range").applyInArrow(_across_shards, schema)
     shared = passages.where("shards > 0").select("row_key", "at", "part", "passage", "windows")
     copies = shared.groupBy("part", "passage").agg(F.count("*").alias("times"), F.max("windows").alias("last")).where(
         "times > 1").select("part", "passage", F.lit(0).cast("long").alias("first"), "last")
@@ -234,7 +242,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         "row_key", "at", F.array(F.struct(F.lit(0).cast("long").alias("first"), F.col("windows").alias("last"))).alias("runs"))
     spans = shared.join(repeated, ["part", "passage"]).select("row_key", "at", "runs").unionByName(alone)
     placed = F.transform("runs", lambda run: F.struct(
-        (F.col("at") + run["first"]).alias("first"), (F.col("at") + run["last"] + (LENGTH - 1)).alias("last")))
+        (F.col("at") + run["first"]).alias("first"), (F.col("at") + run["last"] + (length - 1)).alias("last")))
     return spans.groupBy("row_key").agg(F.flatten(F.collect_list(placed)).alias("spans"))
 
 
@@ -247,15 +255,15 @@ def _merged(spans: pa.Array | None, size: int) -> np.ndarray:
     return _runs(np.cumsum(edges[:-1]) > 0)
 
 
-def remove_repeated(docs: DataFrame, text: str = "text") -> DataFrame:
+def remove_repeated(docs: DataFrame, text: str = "text", length: int = LENGTH) -> DataFrame:
     """All columns of docs, with repeated bytes taken out of the text, and n_bytes (before),
     n_removed, n_spans (runs taken out) and kept_sha256 (of the bytes left).
 
     Windows are judged on the text as it came in, never across texts. Null stays null and
-    counts as empty. Texts under LENGTH bytes stay. A character that loses some of its bytes
+    counts as empty. Texts under `length` bytes stay. A character that loses some of its bytes
     is dropped from the text; the digest is of the exact bytes."""
     keyed = docs.withColumn("_row_key", F.xxhash64(*[c for c in ("doc_id", text) if c in docs.columns]))
-    spans = repeated_spans(keyed.select(F.col("_row_key").alias("row_key"), F.col(text).alias("text")))
+    spans = repeated_spans(keyed.select(F.col("_row_key").alias("row_key"), F.col(text).alias("text")), length)
     joined = keyed.join(spans.withColumnRenamed("row_key", "_row_key").withColumnRenamed("spans", "_spans"), "_row_key", "left")
     column, names = docs.columns.index(text), docs.columns
 

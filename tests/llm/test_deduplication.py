@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from corpus_pipeline import cut_repeated_passages
 from orderflow.llm import similarity_join, substring_dedup
 from orderflow.llm.suffix_array import common_prefixes, repeated_starts, suffix_array
 
@@ -49,10 +50,9 @@ def test_suffixes_and_prefixes():
     assert repeated_starts(data, bounds, 6).tolist() == [True] + [False] * 11 + [True] + [False] * 5
 
 
-@pytest.mark.parametrize("together", [1000, 3])
-def test_removed_bytes(spark, texts, monkeypatch, together):
+@pytest.mark.parametrize("together, length", [(1000, substring_dedup.LENGTH), (3, substring_dedup.LENGTH), (1000, 100), (3, 100)])
+def test_removed_bytes(spark, texts, monkeypatch, together, length):
     monkeypatch.setattr(substring_dedup, "TOGETHER", together)
-    length = substring_dedup.LENGTH
     body = [(t or "").encode() for _, t, *_ in texts]
     seen = Counter(b[i : i + length] for b in body for i in range(len(b) - length + 1))
     want = Counter()
@@ -63,7 +63,7 @@ def test_removed_bytes(spark, texts, monkeypatch, together):
                 gone[i : i + length] = True
         runs = int((np.diff(np.concatenate([[0], gone.astype(int)])) == 1).sum())
         want[doc, len(b), int(gone.sum()), runs, hashlib.sha256(np.frombuffer(b, np.uint8)[~gone].tobytes()).hexdigest()] += 1
-    got = substring_dedup.remove_repeated(spark.createDataFrame(texts, SCHEMA).repartition(5))
+    got = substring_dedup.remove_repeated(spark.createDataFrame(texts, SCHEMA).repartition(5), length=length)
     assert got.columns[:4] == ["doc_id", "text", "source", "spans"]
     assert Counter((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in got.collect()) == want
 
@@ -92,6 +92,14 @@ def test_similar_texts(spark, texts, monkeypatch, cell):
     assert kept.columns == docs.columns and kept.count() == len(set(head))
 
 
+def test_short_words_make_a_passage(spark):
+    rng = random.Random(7)
+    shared = " ".join(rng.choices("abcdefghij", k=51))
+    rows = [(i, f"{_words(rng, 40)}{i} {shared} {i}{_words(rng, 40)}") for i in range(3)]
+    kept = cut_repeated_passages(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert {r.doc_id: r.text for r in kept.collect()} == {i: t.replace(f" {shared} ", "") for i, t in rows}
+
+
 def test_no_documents(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert substring_dedup.remove_repeated(none).count() == 0
