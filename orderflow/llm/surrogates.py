@@ -1,7 +1,8 @@
 """Replaces personal data by keyed surrogates of the same type and format.
 
 Email addresses, phone and card numbers, network addresses, secrets and titled names are
-found in whole texts. A surrogate is the next value on a keyed cycle through all values of
+found in whole texts, and so are all other mentions of those names in the same text, by any
+of their words. A surrogate is the next value on a keyed cycle through all values of
 the same shape, so the same value always gets the same surrogate, different values never
 share one, and none stands for itself; no table of replacements is kept anywhere. Digits
 stay digits, letters keep their case and alphabet, card numbers keep a right or wrong check
@@ -24,10 +25,14 @@ from pyspark.sql import types as T
 from orderflow.llm.feistel import Cycle
 from orderflow.llm.flat import strings
 
-TITLES = {
-    "Mr": "m", "Mrs": "f", "Ms": "f", "Miss": "f", "Dr": "", "Prof": "", "Herr": "m", "Frau": "f", "Monsieur": "m",
-    "Madame": "f", "Señor": "m", "Señora": "f", "господин": "m", "госпожа": "f",
-}
+TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Señor Señora господин госпожа".split()
+#: Words that often begin a sentence. One that follows a name is no mention of it elsewhere.
+ORDINARY = set("""
+    A After All An And As At Before But By Did Do Does For From Had Has Have He Her Here His How If In Is It Its My No Not Now
+    Of On Or Our She So That The Their Then There These They This Those To Was We Were What When Where Who Why With Yes You Your
+    Aber Als Am Auch Das Der Die Ein Eine Er Es Ich Im Ist Nach Sie Und Wir Au Avec Ce Cette Dans Elle Elles Et Il Ils Je La Le
+    Les Mais Nous Pour Un Une Vous Con De El Ella Ellos En Era Los Las Para Pero Por Su Una Yo
+    А В Вы Для Его Ее И Из К Как Мы На Не Но Он Она Они По С Так То Что Это Я""".split())
 #: Given names by gender and script.
 GIVEN = {
     ("m", "latin"): "James John Robert Michael David Thomas Peter Paul Hans Karl Pierre Louis Carlos Miguel Daniel Mark".split(),
@@ -40,7 +45,12 @@ ALPHABETS = ("aeiou", "bcdfghjklmnpqrstvwxyz", "аеиоуыэюя", "бвгдж
              "áéíóúàèìòùâêîôûäöü", "αεηιουω", "βγδζθκλμνξπρστφχψ")
 ALPHABET_OF = {c: letters for letters in ALPHABETS for c in letters}
 
-_NAME = r"[^\W\d_][^\W\d_'’-]+"
+_LETTER = r"[^\W\d_]"
+_APOSTROPHE = rf"['’](?!(?i:s|m|d|t|ll|ve|re)\b)(?={_LETTER})"
+_WORD = rf"(?:{_LETTER}{{2,}}|{_LETTER}(?={_APOSTROPHE}))(?:{_APOSTROPHE}{_LETTER}+)*"
+_NAME = rf"(?:{_LETTER}\.(?:[ -]?{_LETTER}\.)*|{_WORD}(?:-{_WORD})*)"
+#: An initial or a word of a name.
+NAME_PART = re.compile(rf"{_LETTER}\.|{_WORD}")
 PATTERNS = {
     "email": r"[\w.%+-]+@[\w-]+(?:\.[\w-]+)*\.[^\W\d_]{2,}",
     "secret": r"(?i:\b(?:token|secret|password|passwd|api[_-]?key|access[_-]?key)\b[\"']?\s*[:=]\s*[\"']?)(?P<secret_value>[\w/+~.-]{8,})|\b(?=[a-f]*\d)[0-9a-f]{32,}\b",
@@ -106,23 +116,20 @@ def _address(value: str, key: str) -> str:
     return ".".join(map(str, _cycle(1 << 32, f"{key}/ip").after(number).to_bytes(4)))
 
 
-def _given(name: str, gender: str, key: str) -> str:
-    for (g, script), names in GIVEN.items():
-        if name.capitalize() in names and gender in ("", g):
-            return names[_cycle(len(names), f"{key}/given/{g}/{script}").after(names.index(name.capitalize()))]
-    return _outside_lists(name, key)
-
-
-def _outside_lists(name: str, key: str) -> str:
-    """A name that no list has stays outside the lists."""
-    listed = {n for names in GIVEN.values() for n in names}
+def _name(word: str, key: str) -> str:
+    """A given name of the lists becomes another of its list, any other word stays outside them."""
+    listed = word.capitalize()
+    for (gender, script), names in GIVEN.items():
+        if listed in names:
+            new = names[_cycle(len(names), f"{key}/given/{gender}/{script}").after(names.index(listed))]
+            return new.upper() if word.isupper() else new
     while True:
-        name = next_of_shape(name, f"{key}/name")
-        if name.capitalize() not in listed:
-            return name
+        word = next_of_shape(word, f"{key}/name")
+        if not any(word.capitalize() in names for names in GIVEN.values()):
+            return word
 
 
-def surrogate(kind: str, value: str, key: str, gender: str = "") -> str:
+def surrogate(kind: str, value: str, key: str) -> str:
     """What stands for the value wherever it occurs."""
     if kind in ("phone", "card"):
         return _numbers(value, key, kind)
@@ -132,35 +139,62 @@ def surrogate(kind: str, value: str, key: str, gender: str = "") -> str:
         body, dot, top = value.rpartition(".")
         return next_of_shape(body, f"{key}/email") + dot + top
     if kind == "name":
-        first, *rest = re.split(r"(\s)", value)
-        if not rest:
-            return _outside_lists(first, f"{key}/family")
-        return _given(first, gender, key) + "".join(p if p.isspace() else _outside_lists(p, f"{key}/family") for p in rest)
+        return re.sub(r"[^\s.-]+", lambda word: _name(word[0], key), value)
     return next_of_shape(value, f"{key}/{kind}")
 
 
-def entities(text: str) -> Iterator[tuple[str, int, int, str]]:
-    """(type, start, end, gender) of each piece of personal data."""
+def _patterned(text: str) -> Iterator[tuple[str, int, int]]:
+    """(type, start, end) of what the patterns find, names only after a title."""
     for m in ENTITY.finditer(text):
         kind = next(k for k in PATTERNS if m[k] is not None)
         group = f"{kind}_value" if f"{kind}_value" in m.groupdict() and m[f"{kind}_value"] else kind
         if kind == "phone" and sum(c.isdecimal() for c in m[0]) < (8 if m[0][0] in "+(" else 9):
             continue
-        gender, end = "", m.end(group)
+        end = m.end(group)
         if kind == "name":
-            gender, end = TITLES[re.match(r"\w+", m[0])[0]], m.start(group)
+            end = m.start(group)
             for word in takewhile(lambda w: w[0][0].isupper(), re.finditer(r"\S+", m[group])):
                 end = m.start(group) + word.end()
             if end == m.start(group):
                 continue
-        yield kind, m.start(group), end, gender
+        yield kind, m.start(group), end
+
+
+def _mentions(text: str, known: set[str], start: int, end: int) -> Iterator[tuple[str, int, int]]:
+    """Runs of known parts of names within this range that hold more than initials."""
+    runs: list[list[re.Match]] = []
+    for part in NAME_PART.finditer(text, start, end):
+        if part[0] in known:
+            if runs and text[runs[-1][-1].end() : part.start()] in ("", " ", "-", "\n"):
+                runs[-1].append(part)
+            else:
+                runs.append([part])
+    for run in runs:
+        if any(part[0][-1] != "." for part in run):
+            yield "name", run[0].start(), run[-1].end()
+
+
+def entities(text: str) -> Iterator[tuple[str, int, int]]:
+    """(type, start, end) of each piece of personal data, in order."""
+    found = list(_patterned(text))
+    parts = {part for kind, start, end in found if kind == "name" for part in NAME_PART.findall(text[start:end])}
+    known = {part for part in parts if part[0].isupper()} - ORDINARY
+    known |= {part.upper() for part in known}
+    at = 0
+    for kind, start, end in found:
+        if known:
+            yield from _mentions(text, known, at, start)
+        yield kind, start, end
+        at = end
+    if known:
+        yield from _mentions(text, known, at, len(text))
 
 
 def replace_entities(text: str, key: str) -> tuple[str, list[tuple[str, str, str]]]:
     """The text with surrogates, and (type, value, surrogate) of each place."""
     parts, found, at = [], [], 0
-    for kind, start, end, gender in entities(text):
-        new = surrogate(kind, text[start:end], key, gender)
+    for kind, start, end in entities(text):
+        new = surrogate(kind, text[start:end], key)
         parts += [text[at:start], new]
         found.append((kind, text[start:end], new))
         at = end
