@@ -76,8 +76,9 @@ def text_rules(docs: DataFrame) -> DataFrame:
     )
 
 
-def boilerplate_words(docs: DataFrame) -> DataFrame:
-    """Rows of (row_key, text_key, boilerplate): the words on boilerplate lines, for documents that have some."""
+def boilerplate_lines(docs: DataFrame) -> DataFrame:
+    """Rows of (row_key, text_key, boilerplate, places): the words on boilerplate lines and the
+    lines' numbers from 0, for documents that have some."""
     line = F.lower(F.trim(F.regexp_replace("line", r"[0-9]+", "0")))
     lines = docs.select("source", "row_key", "text_key", F.posexplode(F.split("text", "\n")).alias("at", "line")).where(
         F.col("line").rlike(r"[^ \t-\r]"))
@@ -88,21 +89,35 @@ def boilerplate_words(docs: DataFrame) -> DataFrame:
     common = held.where(F.col("texts") > MAX_TEXTS).join(hosts, "source").where(
         F.col("texts") > MAX_SHARE * F.col("host_texts")).select("source", "line")
     found = lines.join(common, ["source", "line"]).dropDuplicates(["row_key", "text_key", "at"])
-    return found.groupBy("row_key", "text_key").agg(F.sum("words").alias("boilerplate"))
+    return found.groupBy("row_key", "text_key").agg(
+        F.sum("words").alias("boilerplate"), F.sort_array(F.collect_list("at")).alias("places"))
+
+
+def without_lines(text: Column, places: Column) -> Column:
+    """The text without the lines of these numbers, which are in order."""
+
+    def between(lines: Column) -> Column:
+        last = F.concat(places, F.array(F.size(lines)))
+        return _bind(last, lambda ends: F.flatten(F.transform(ends, lambda end, k: _bind(
+            F.coalesce(F.get(ends, k - 1) + 1, F.lit(0)), lambda start: F.slice(lines, start + 1, end - start)))))
+
+    return F.array_join(_bind(F.split(text, "\n"), between), "\n")
 
 
 def apply_rules(docs: DataFrame) -> DataFrame:
-    """One row per document: doc_id, the counts of text_rules(), n_boilerplate and kept.
+    """One row per document: doc_id, the counts of text_rules(), n_boilerplate, kept, and the
+    text without its boilerplate lines.
 
     Exact copies count as one text when lines are counted, so copying a document does not
     make its lines boilerplate. A null source is a source of its own; repeated rows are judged alike."""
     docs = docs.select("doc_id", "text", F.coalesce(F.col("source").cast("string"), F.lit("")).alias("source"))
     docs = docs.withColumns({"text_key": F.xxhash64("text"), "row_key": F.xxhash64("doc_id", "source")})
-    counts = text_rules(docs).drop("text", "source")
-    depleted = boilerplate_words(docs)
+    counts = text_rules(docs).drop("source")
+    depleted = boilerplate_lines(docs)
     joined = counts.join(depleted, ["row_key", "text_key"], "left")
     left = F.col("n_words") - F.coalesce(F.col("boilerplate"), F.lit(0))
     return joined.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         F.coalesce(F.col("boilerplate"), F.lit(0)).cast("long").alias("n_boilerplate"),
-        (~F.col("base_failed") & (left >= MIN_WORDS)).alias("kept"))
+        (~F.col("base_failed") & (left >= MIN_WORDS)).alias("kept"),
+        F.when(F.col("places").isNull(), F.col("text")).otherwise(without_lines(F.col("text"), F.col("places"))).alias("text"))

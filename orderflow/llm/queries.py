@@ -87,7 +87,7 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents pass the quality rules, with the counts that decide it."""
-    return quality_rules.apply_rules(table(spark, folder, "documents"))
+    return quality_rules.apply_rules(table(spark, folder, "documents")).drop("text")
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
