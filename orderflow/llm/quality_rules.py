@@ -2,7 +2,8 @@
 in too many documents of a source.
 
 Lines are compared without case, digits and outer blanks. A line is boilerplate if more
-than MAX_TEXTS different texts of its source hold it, and more than MAX_SHARE of them.
+than MAX_TEXTS different texts of its source hold it, and more than MAX_SHARE of them or
+more than ALWAYS, so that a line in thousands of texts is boilerplate in a source of any size.
 Without its boilerplate, a document must still have MIN_WORDS words.
 """
 
@@ -18,6 +19,7 @@ MIN_WORDS = 20
 MAX_REPEATED = 0.3
 MAX_TEXTS = 10
 MAX_SHARE = 0.002
+ALWAYS = 1000
 
 
 def words_of(text: Column) -> Column:
@@ -87,7 +89,7 @@ def boilerplate_lines(docs: DataFrame) -> DataFrame:
     held = lines.select("source", "line", "text_key").distinct().groupBy("source", "line").agg(F.count("*").alias("texts"))
     hosts = docs.select("source", "text_key").distinct().groupBy("source").agg(F.count("*").alias("host_texts"))
     common = held.where(F.col("texts") > MAX_TEXTS).join(hosts, "source").where(
-        F.col("texts") > MAX_SHARE * F.col("host_texts")).select("source", "line")
+        (F.col("texts") > MAX_SHARE * F.col("host_texts")) | (F.col("texts") > ALWAYS)).select("source", "line")
     found = lines.join(common, ["source", "line"]).dropDuplicates(["row_key", "text_key", "at"])
     return found.groupBy("row_key", "text_key").agg(
         F.sum("words").alias("boilerplate"), F.sort_array(F.collect_list("at")).alias("places"))
