@@ -10,6 +10,7 @@ and only counts and links to a group's head leave a cell, never the pairs.
 
 from __future__ import annotations
 
+import hashlib
 import math
 from collections.abc import Iterator
 
@@ -58,7 +59,8 @@ def signatures(hashes: np.ndarray, at: np.ndarray) -> np.ndarray:
 
 
 def _banded(docs: DataFrame) -> DataFrame:
-    """(doc_id, row_key, text_key, bands) of every document; bands is null without words."""
+    """(doc_id, row_key, text_key, bands) of every document; bands is empty without words, and
+    null without text. Texts without words have a hash of their bytes as text_key."""
 
     def band(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -66,6 +68,11 @@ def _banded(docs: DataFrame) -> DataFrame:
             for start, stop in blocks(column):
                 hashes, at, keys = shingles(column[start:stop])
                 full = np.diff(at) > 0
+                data, byte_at = utf8(column[start:stop])
+                wordless = np.flatnonzero(~full & (np.diff(byte_at) > 0))
+                for i in wordless.tolist():
+                    digest = hashlib.blake2b(data[byte_at[i] : byte_at[i + 1]].tobytes(), digest_size=8).digest()
+                    keys[i] = int.from_bytes(digest)
                 values = np.zeros((0, HASHES // BAND), np.uint64)
                 if full.any():
                     signs = signatures(hashes, np.append(at[:-1][full], at[-1])).reshape(-1, HASHES // BAND, BAND)
@@ -74,7 +81,7 @@ def _banded(docs: DataFrame) -> DataFrame:
                         values = mix(values * np.uint64(0x9E3779B97F4A7C15) + signs[:, :, k])
                 offsets = np.concatenate([[0], np.cumsum(full)]) * (HASHES // BAND)
                 lists = pa.ListArray.from_arrays(
-                    pa.array(offsets.astype(np.int32), mask=np.append(~full, False)), pa.array(values.view(np.int64).ravel()))
+                    pa.array(offsets.astype(np.int32), mask=np.append(np.diff(byte_at) == 0, False)), pa.array(values.view(np.int64).ravel()))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0)[start:stop], batch.column(1)[start:stop], pa.array(keys.view(np.int64)), lists],
                     ["doc_id", "row_key", "text_key", "bands"])
@@ -184,7 +191,8 @@ def similarity_groups(docs: DataFrame, text: str = "text") -> DataFrame:
     least doc_id of its group, its own if it has no partner), n_links (documents with the
     same or a similar text, itself not counted) and first (true for one text of each group).
 
-    Null and empty texts have no shingles and no partners. Repeated rows are copies."""
+    Null and empty texts have no partners; texts without letters and digits have only exact
+    copies as partners. Repeated rows are copies."""
     docs = docs.select(docs["doc_id"], docs[text].alias("text"))
     docs = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), "text")
     banded = stored(_banded(docs), "bands")

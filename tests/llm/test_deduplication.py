@@ -100,6 +100,14 @@ def test_short_words_make_a_passage(spark):
     assert {r.doc_id: r.text for r in kept.collect()} == {i: t.replace(f" {shared} ", "") for i, t in rows}
 
 
+def test_copies_without_words(spark):
+    rows = [(1, "*** !!! ***"), (2, "*** !!! ***"), (3, "*** !!!"), (4, ""), (5, ""), (6, None), (7, "one two")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    got = {r.doc_id: (r.group_id, r.n_links) for r in similarity_join.similarity_groups(docs).collect()}
+    assert got == {1: (1, 1), 2: (1, 1), **{i: (i, 0) for i in range(3, 8)}}
+    assert {r.doc_id for r in similarity_join.keep_one_of_each(docs).collect()} == {1, 3, 4, 5, 6, 7}
+
+
 def test_no_documents(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert substring_dedup.remove_repeated(none).count() == 0
