@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from orderflow.llm import (
     bm25_search,
     byte_bpe,
+    circulant_minhash,
     license_scan,
     packing,
     quality_classifier,
@@ -105,3 +106,8 @@ def most_relevant_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The ten documents that best match each fiftieth document."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
     return bm25_search.search(docs, docs.where("doc_id % 50 = 0"))
+
+
+def linked_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents are copies or near copies of others, by the least document they lead to."""
+    return circulant_minhash.linked_documents(table(spark, folder, "documents"))
