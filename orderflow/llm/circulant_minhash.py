@@ -28,7 +28,7 @@ WIDTH, THRESHOLD = 3, 85
 #: A pair at the threshold agrees in no band with a probability of (1 - 0.85**5)**26, 2 in 10 million.
 BANDS, BAND = 26, 5
 #: Documents, and shingles, on each side of a cell.
-CELL, CELL_SHINGLES = 256, 1 << 20
+CELL, CELL_SHINGLES = 1024, 1 << 21
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -181,13 +181,15 @@ def linked_documents(docs: DataFrame, text: str = "text") -> DataFrame:
     texts = stored(signed.where("content is not null and doc_id is not null").groupBy("content").agg(
         F.min("doc_id").alias("node"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands")), "contents")
 
-    placed = texts.select("node", "n_shingles", F.explode("bands").alias("band"))
+    # Counting a bucket and picking its members share one shuffle.
+    placed = texts.select("node", "n_shingles", F.explode("bands").alias("band")).repartition("band")
     # Buckets with the same members count once.
     members = placed.groupBy("band").agg(
         F.count("*").alias("n"), F.min("node").alias("head"), F.bit_xor(F.xxhash64("node")).alias("x"),
         F.bit_xor(F.xxhash64("node", F.lit(1))).alias("y")).where("n > 1").groupBy("n", "head", "x", "y").agg(F.min("band").alias("band"))
     placed = stored(placed.join(members.select("band", "n", "head"), "band"), "buckets")
-    nodes = placed.select(F.col("node").alias("doc_id")).distinct()
+    # A table of ids alone is small enough to be sent to the texts, where the buckets are not.
+    nodes = stored(placed.select(F.col("node").alias("doc_id")).distinct(), "candidates")
     sets = stored(_sets(docs.join(nodes, "doc_id", "left_semi")).distinct(), "sets")
 
     firsts = placed.where("head != node").groupBy("node").agg(F.min("head").alias("head"))
