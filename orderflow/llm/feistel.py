@@ -40,7 +40,7 @@ class Cycle:
         self.mask, self.key = (1 << self.half) - 1, key.encode()
 
     def _round(self, value: int, i: int) -> int:
-        bits = b"%d:%d:%d" % (i, self.size, value)
+        bits = b"%x:%x:%x" % (i, self.size, value)
         wide = hashlib.shake_128(self.key + b"/" + bits).digest(-(-self.half // 8))
         return int.from_bytes(wide) & self.mask
 

@@ -12,9 +12,9 @@ digit, and given names keep their gender.
 from __future__ import annotations
 
 import functools
+import hashlib
 import re
 from collections.abc import Iterator
-from itertools import takewhile
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -33,6 +33,8 @@ ORDINARY = set("""
     Aber Als Am Auch Das Der Die Ein Eine Er Es Ich Im Ist Nach Sie Und Wir Au Avec Ce Cette Dans Elle Elles Et Il Ils Je La Le
     Les Mais Nous Pour Un Une Vous Con De El Ella Ellos En Era Los Las Para Pero Por Su Una Yo
     А В Вы Для Его Ее И Из К Как Мы На Не Но Он Она Они По С Так То Что Это Я""".split())
+#: Words in lower case that stand inside names.
+PARTICLES = set("af al bin binti da de del della den der di do dos du e el ibn la le ten ter van vom von y zu zum zur".split())
 #: Given names by gender and script.
 GIVEN = {
     ("m", "latin"): "James John Robert Michael David Thomas Peter Paul Hans Karl Pierre Louis Carlos Miguel Daniel Mark".split(),
@@ -42,35 +44,53 @@ GIVEN = {
 }
 #: Letters that may stand for each other, so that a surrogate can be read aloud.
 ALPHABETS = ("aeiou", "bcdfghjklmnpqrstvwxyz", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "0123456789",
-             "áéíóúàèìòùâêîôûäöü", "αεηιουω", "βγδζθκλμνξπρστφχψ")
+             "áéíóúàèìòùâêîôûäöü", "αεηιουω", "βγδζθκλμνξπρστφχψ",
+             # Hebrew, Arabic, Devanagari, Hiragana, Katakana, Han and Hangul, by code point.
+             *["".join(map(chr, range(first, last + 1))) for first, last in (
+                 (0x5D0, 0x5EA), (0x620, 0x64A), (0x905, 0x939), (0x3041, 0x3096), (0x30A1, 0x30FA), (0x4E00, 0x9FA5), (0xAC00, 0xD7A3))])
 ALPHABET_OF = {c: letters for letters in ALPHABETS for c in letters}
 
 _LETTER = r"[^\W\d_]"
 _APOSTROPHE = rf"['’](?!(?i:s|m|d|t|ll|ve|re)\b)(?={_LETTER})"
-_WORD = rf"(?:{_LETTER}{{2,}}|{_LETTER}(?={_APOSTROPHE}))(?:{_APOSTROPHE}{_LETTER}+)*"
+#: Scripts in which one letter can be a name.
+_SYLLABLE = r"[\u3041-\ud7a3]"
+_WORD = rf"(?:{_LETTER}{{2,}}|{_SYLLABLE}|{_LETTER}(?={_APOSTROPHE}))(?:{_APOSTROPHE}{_LETTER}+)*"
 _NAME = rf"(?:{_LETTER}\.(?:[ -]?{_LETTER}\.)*|{_WORD}(?:-{_WORD})*)"
 #: An initial or a word of a name.
 NAME_PART = re.compile(rf"{_LETTER}\.|{_WORD}")
 PATTERNS = {
-    "email": r"[\w.%+-]+@[\w-]+(?:\.[\w-]+)*\.[^\W\d_]{2,}",
+    "email": r"(?<![\w.%+-])[\w.%+-]++@[\w-]+(?:\.[\w-]+)*\.[^\W\d_]{2,}",
     "secret": r"(?i:\b(?:token|secret|password|passwd|api[_-]?key|access[_-]?key)\b[\"']?\s*[:=]\s*[\"']?)(?P<secret_value>[\w/+~.-]{8,})|\b(?=[a-f]*\d)[0-9a-f]{32,}\b",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)",
     "card": r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)",
     "phone": r"(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){2,3}(?!\d)",
-    "name": rf"\b(?:{'|'.join(TITLES)})\.?\s(?P<name_value>{_NAME}(?:\s{_NAME}){{0,2}})",
+    "name": rf"\b(?:{'|'.join(TITLES)})\.?\s(?P<name_value>{_NAME})",
 }
+NAME = re.compile(_NAME)
 ENTITY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
 #: What a text must hold to be searched at all.
 SUSPECT = rf"[0-9@=:]|(?:{'|'.join(TITLES)})"
 
 
+#: Characters that are replaced at once.
+PIECE = 128
+
+
 @functools.lru_cache(4096)
 def _cycle(size: int, key: str) -> Cycle:
     return Cycle(size, key)
 
 
 def next_of_shape(value: str, key: str) -> str:
-    """The next value on the keyed cycle of all values of this shape. Case is put back on."""
+    """The next value on the keyed cycle of all values of this shape. Case is put back on. In a
+    long value, each piece has a cycle of its own that depends on all pieces before it."""
+    if len(value) > PIECE:
+        before, out = hashlib.blake2b(key.encode()), []
+        for at in range(0, len(value), PIECE):
+            piece = value[at : at + PIECE]
+            out.append(next_of_shape(piece, before.hexdigest()))
+            before.update(piece.lower().encode("utf-8", "surrogatepass"))
+        return "".join(out)
     lower = [c.lower() if len(c.lower()) == 1 else c for c in value]
     places = [ALPHABET_OF.get(c) for c in lower]
     size = number = 0
@@ -139,25 +159,39 @@ def surrogate(kind: str, value: str, key: str) -> str:
         body, dot, top = value.rpartition(".")
         return next_of_shape(body, f"{key}/email") + dot + top
     if kind == "name":
-        return re.sub(r"[^\s.-]+", lambda word: _name(word[0], key), value)
+        return re.sub(r"[^\s.-]+", lambda word: word[0] if word[0] in PARTICLES else _name(word[0], key), value)
     return next_of_shape(value, f"{key}/{kind}")
 
 
+def _name_end(text: str, start: int) -> int:
+    """Where the name ends that starts here; the start itself if there is none. Letters of some
+    scripts have no case. A particle counts if more of the name follows it."""
+    end = at = start
+    while word := NAME.match(text, at):
+        small = word[0][0].islower()
+        if word[0] in ORDINARY or word[0] in TITLES or small and word[0] not in PARTICLES:
+            break
+        end = end if small else word.end()
+        at = word.end() + 1
+        if not text[word.end() : at].isspace():
+            break
+    return end
+
+
 def _patterned(text: str) -> Iterator[tuple[str, int, int]]:
     """(type, start, end) of what the patterns find, names only after a title."""
-    for m in ENTITY.finditer(text):
+    at = 0
+    while m := ENTITY.search(text, at):
         kind = next(k for k in PATTERNS if m[k] is not None)
         group = f"{kind}_value" if f"{kind}_value" in m.groupdict() and m[f"{kind}_value"] else kind
+        start, end = m.span(group)
+        at = m.end()
+        if kind == "name":
+            at = end = _name_end(text, start)
         if kind == "phone" and sum(c.isdecimal() for c in m[0]) < (8 if m[0][0] in "+(" else 9):
             continue
-        end = m.end(group)
-        if kind == "name":
-            end = m.start(group)
-            for word in takewhile(lambda w: w[0][0].isupper(), re.finditer(r"\S+", m[group])):
-                end = m.start(group) + word.end()
-            if end == m.start(group):
-                continue
-        yield kind, m.start(group), end
+        if start < end:
+            yield kind, start, end
 
 
 def _mentions(text: str, known: set[str], start: int, end: int) -> Iterator[tuple[str, int, int]]:
@@ -178,7 +212,7 @@ def entities(text: str) -> Iterator[tuple[str, int, int]]:
     """(type, start, end) of each piece of personal data, in order."""
     found = list(_patterned(text))
     parts = {part for kind, start, end in found if kind == "name" for part in NAME_PART.findall(text[start:end])}
-    known = {part for part in parts if part[0].isupper()} - ORDINARY
+    known = {part for part in parts if not part[0].islower()} - ORDINARY
     known |= {part.upper() for part in known}
     at = 0
     for kind, start, end in found:
