@@ -97,6 +97,20 @@ def staged_columns(raw_name: str) -> list[str]:
     return [f.name for f in RAW_SCHEMAS[raw_name].fields if f.name != "etl_nr"]
 
 
+# The published table of orders and products.
+ORDER_PRODUCT = struct(
+    ("order_id", LONG),
+    ("product_code", STR),
+    ("customer_id", LONG),
+    ("country_code", STR),
+    ("order_date", DATE),
+    ("order_status", STR),
+    ("quantity", LONG),
+    ("line_amount", SUM_MONEY),
+    ("payment_status", STR),
+    ("revenue_impact_status", STR),
+)
+
 FACT = struct(
     ("order_id", LONG),
     ("customer_id", LONG),
