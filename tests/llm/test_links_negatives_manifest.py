@@ -122,7 +122,12 @@ def test_manifest_over_several_pages(spark):
     rows = [(i, lang(i), None if i % 5 == 0 else f"täxt {i % 100}") for i in range(9009)]
     docs = spark.createDataFrame(rows, "doc_id long, lang string, text string").withColumn("tree", F.lit(1))
     changed = F.when(F.col("doc_id") % 3 == 0, F.concat(F.coalesce("text", F.lit("")), F.lit("!"))).otherwise(F.col("text"))
-    got = manifest(docs, ["doc_id", "text"], received=row_digest(["doc_id", changed])).collect()
+    # Small tables are otherwise sorted in one range.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = manifest(docs, ["doc_id", "text"], received=row_digest(["doc_id", changed])).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
     groups = {}
     for doc, group, text in rows:
