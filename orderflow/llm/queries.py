@@ -64,7 +64,7 @@ def training_shards(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents")
     path = new_folder(spark, "training-order")
     sequences = training_order.training_sequences(docs, vocabulary("word_bpe_49k.json"), ORDER_KEY)
-    training_order.write_shards(sequences, path, max(8, docs.rdd.getNumPartitions()))
+    training_order.write_shards(sequences, path)
     return training_order.read_shards(spark, path)
 
 
