@@ -9,13 +9,12 @@ from there.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderflow.llm.feistel import permute
@@ -94,16 +93,17 @@ def read_shards(spark: SparkSession, path: str, length: int = 2048, start: int =
     if "shard" not in files.columns:
         files = files.withColumn("shard", F.lit(0))  # No sequence was written.
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for shard, content in zip(batch.column(0).to_pylist(), batch.column(1)):
-                rows = np.frombuffer(content.as_buffer(), np.uint8).reshape(-1, stride)[:, :-TRAILER]
-                first = max(0, start - shard * records)
-                part = [row.tobytes() for row in rows[first:]]
-                yield pa.RecordBatch.from_arrays([
-                    pa.array([shard] * len(part), pa.int32()), pa.array(np.arange(first, first + len(part))),
-                    pa.array([zlib.crc32(row) for row in part], pa.int64()), pa.array(part, pa.binary())],
-                    ["shard", "position", "tokens_crc32", "tokens"])
-
-    return files.where(F.col("shard") >= start // records).select(F.col("shard").cast("int"), "content").mapInArrow(
-        cut, "shard int, position long, tokens_crc32 long, tokens binary")
+    # A shard is cut into parts and these into records, as each cut copies what it is taken from.
+    part = 32
+
+    def cuts(column: str, size: int) -> Column:
+        count = F.ceil(F.octet_length(column) / size).cast("int")
+        return F.transform(F.sequence(F.lit(0), count - 1), lambda i: F.substr(column, i * size + 1, F.lit(size)))
+
+    parts = files.where(F.col("shard") >= start // records).select(
+        F.col("shard").cast("int"), F.posexplode(cuts("content", part * stride)).alias("part", "bytes"))
+    rows = parts.select("shard", "part", F.posexplode(cuts("bytes", stride)).alias("place", "record"))
+    rows = rows.select("shard", (F.col("part").cast("long") * part + F.col("place")).alias("position"),
+                       F.substr("record", F.lit(1), F.lit(2 * length)).alias("tokens"))
+    return rows.where(F.col("shard").cast("long") * records + F.col("position") >= start).select(
+        "shard", "position", F.crc32("tokens").alias("tokens_crc32"), "tokens")
