@@ -102,6 +102,8 @@ def marts(folder: str) -> dict[str, pa.Table]:
     for run, suffix in (("r1", "1"), ("stg", "")):
         built[f"fact{suffix}"], built[f"rollup{suffix}"] = _marts(
             *(staged[f"{run}_{name}"] for name in ("order", "customer", "order_item", "payment")))
+    once = {(p["order_id"], p["payment_status"]): p for p in staged["stg_payment"]}.values()
+    built["rollup_deduped"] = _marts(*(staged[f"stg_{name}"] for name in ("order", "customer", "order_item")), once)[1]
     published = _by(built["rollup1"].to_pylist() + built["rollup"].to_pylist(), "order_id")
     differing = []
     for order, lines in _by(staged["stg_order_item"], "order_id").items():
