@@ -25,7 +25,7 @@ from orderflow.sources.raw import RawTables
 from orderflow.sources.runs import KeyedRuns
 
 
-def _current(spark: SparkSession, folder: str) -> current.RawTables:
+def _current(spark: SparkSession, folder: str) -> RawTables:
     return current.current_versions(RawTables.load(spark, folder))
 
 
