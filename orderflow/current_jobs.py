@@ -18,7 +18,7 @@ from orderflow.operators import current, customers, monitoring, sales_analysis
 from orderflow.operators.clusters import customer_clusters
 from orderflow.plans import audits, named_build, order_products
 from orderflow.plans.nightly import batch_numbers, replay_staging
-from orderflow.plans.staging import STAGED
+from orderflow.plans.staging import STAGED, staged_table
 from orderflow.schemas import RAW_KEYS
 from orderflow.sources.named import NamedTables
 from orderflow.sources.raw import RawTables
@@ -123,7 +123,7 @@ def staging_drift(spark: SparkSession, folder: str, kept_in: str | None = None)
     replay_staging(store, raw)
     out = None
     for name in ("raw_customer_src", "raw_order_src", "raw_order_item_src"):
-        part = monitoring.staging_drift(raw.by_name()[name], store.read(STAGED[name]), name)
+        part = monitoring.staging_drift(raw.by_name()[name], staged_table(store, raw, name).read(), name)
         out = part if out is None else out.union(part)
     return out
 

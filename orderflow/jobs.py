@@ -93,15 +93,15 @@ def stage_payments(spark: SparkSession, folder: str) -> DataFrame:
 def stage_orders_latest(spark: SparkSession, folder: str) -> DataFrame:
     """Staged orders keeping only each order's latest version."""
     store, raw = workspace(spark), RawTables.load(spark, folder)
-    staging.stage_orders_latest(store, raw, FIRST_LOAD_UPTO)
-    return staging.stage_orders_latest(store, raw, None).select(*staged_columns("raw_order_src"))
+    staging.stage_orders_latest(store, raw, 1, FIRST_LOAD_UPTO)
+    return staging.stage_orders_latest(store, raw, 2, None).select(*staged_columns("raw_order_src"))
 
 
 def incremental_lookback_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Order staging whose second run also reloads the last seven days."""
     store, raw = workspace(spark), RawTables.load(spark, folder)
-    stage_table(store, raw, "raw_order_src", FIRST_LOAD_UPTO)
-    out = stage_table(store, raw, "raw_order_src", None, lookback=dt.timedelta(days=7))
+    stage_table(store, raw, "raw_order_src", 1, FIRST_LOAD_UPTO)
+    out = stage_table(store, raw, "raw_order_src", 2, None, lookback=dt.timedelta(days=7))
     return out.stored.select(*staged_columns("raw_order_src"))
 
 
@@ -118,7 +118,7 @@ def staging_rerun_noop(spark: SparkSession, folder: str) -> DataFrame:
     rows = []
     for raw_name in STAGED:
         first = load.staged(raw_name, 2)
-        again = stage_table(load.store, load.raw, raw_name, None).stored
+        again = load.staged(raw_name, 3)
         diff = _bag_difference_count(first, again)
         rows.append(
             first.agg(F.count(F.lit(1)).alias("rows_after_first"))

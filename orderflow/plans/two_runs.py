@@ -39,12 +39,15 @@ class TwoRunLoad:
     def upto(self, run: int) -> int | None:
         return self.first_upto if run == 1 else None
 
+    def since(self, run: int) -> int | None:
+        return None if run == 1 else self.first_upto
+
     def stage(self, raw_name: str, run: int) -> StageOutcome:
         with self._stage_lock:
             if (raw_name, run) not in self._stages:
-                if run == 2:
-                    self.stage(raw_name, 1)
-                self._stages[(raw_name, run)] = stage_table(self.store, self.raw, raw_name, self.upto(run))
+                if run > 1:
+                    self.stage(raw_name, run - 1)
+                self._stages[(raw_name, run)] = stage_table(self.store, self.raw, raw_name, run, self.upto(run), self.since(run))
             return self._stages[(raw_name, run)]
 
     def staged(self, raw_name: str, run: int = 2) -> DataFrame:
@@ -56,7 +59,8 @@ class TwoRunLoad:
             for r in range(1, run + 1):
                 todo = [n for n in STAGED if (n, r) not in self._stages]
                 if todo:
-                    self._stages.update({(n, r): o for n, o in stage_all(self.store, self.raw, self.upto(r), todo).items()})
+                    loads = stage_all(self.store, self.raw, r, self.upto(r), self.since(r), todo)
+                    self._stages.update({(n, r): o for n, o in loads.items()})
             return {name: self.staged(name, run) for name in STAGED}
 
     def in_parallel(self, *steps):

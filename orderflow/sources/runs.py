@@ -2,13 +2,15 @@
 
 Spark writes every run's rows to the run's own partition, so a run that is repeated after a
 stop replaces what it had written and nothing else.  A key's current rows are those of the
-last completed run that affected it.
+last completed run that affected it.  :class:`UpsertedRuns` is for runs that only load rows,
+:class:`KeyedRuns` for runs that can also take a key's last row away.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -64,3 +66,43 @@ class KeyedRuns:
         """The current rows.  Keys are never null."""
         last = self.affected().groupBy(*self.keys).agg(F.max(RUN).alias(RUN))
         return self.versions().join(last, [*self.keys, RUN]).select(*self.schema.fieldNames())
+
+
+class UpsertedRuns:
+    """A table at ``path`` that numbered runs upsert by ``key``, each writing only the rows it loads.
+
+    A run's rows replace all rows that earlier runs stored for their keys.  Rows without a key
+    match nothing, so they all stay.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: str):
+        self.spark, self.path, self.schema, self.key = spark, path, schema, key
+
+    def write(self, run: int, rows: DataFrame) -> DataFrame:
+        """Store the rows that ``run`` loads; returns them read back."""
+        return write_run(rows.select(*self.schema.fieldNames()), self.path, run)
+
+    def written(self, before: int) -> DataFrame | None:
+        """All rows stored by runs before this one, replaced rows too; None if nothing was ever stored."""
+        try:
+            return read_runs(self.spark, self.path, self.schema).where(F.col(RUN) < int(before)).drop(RUN)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
+
+    def read(self, upto: int | None = None) -> DataFrame:
+        """The current rows after run ``upto``, or after the last run.
+
+        Only the keys of runs after the first are gathered to find replaced rows, so a large
+        first load followed by small ones is read without shuffling it.
+        """
+        rows = read_runs(self.spark, self.path, self.schema)
+        if upto is not None:
+            rows = rows.where(F.col(RUN) <= int(upto))
+        first, last = rows.agg(F.min(RUN), F.max(RUN)).first()
+        if first == last:
+            return rows.drop(RUN)
+        loads = rows.where((F.col(RUN) > first) & F.col(self.key).isNotNull()).groupBy(self.key).agg(F.max(RUN).alias("_last"))
+        return rows.join(loads, self.key, "left").where(
+            F.col("_last").isNull() | (F.col(RUN) == F.col("_last"))).select(*self.schema.fieldNames())
