@@ -338,10 +338,11 @@ def recon_target_extract(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _compare(load: TwoRunLoad) -> tuple[DataFrame, DataFrame]:
-    from orderflow.operators.reconcile import keyed_compare
+    from orderflow.operators.reconcile import differing_rows, keyed_compare
 
     src, tgt = _extracts(load)
-    return keyed_compare(src, tgt.drop("fct_order_sk"), RECON_KEYS, RECON_VALUES), tgt
+    rows = differing_rows(src, tgt, RECON_KEYS, RECON_VALUES, lambda keys: load.store.write("differing_keys", keys))
+    return keyed_compare(*rows, RECON_KEYS, RECON_VALUES), tgt
 
 
 def recon_keyed_compare(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,6 +17,9 @@ from pyspark.sql.types import StructType
 
 RUN = "run"
 
+#: Most rows of later loads whose keys are sent to every task to find replaced rows.
+SENT_KEYS = 500_000
+
 
 def write_run(rows: DataFrame, path: str, run: int) -> DataFrame:
     """Store ``rows`` as partition ``run`` of the table at ``path``; returns them read back."""
@@ -94,15 +97,18 @@ class UpsertedRuns:
     def read(self, upto: int | None = None) -> DataFrame:
         """The current rows after run ``upto``, or after the last run.
 
-        Only the keys of runs after the first are gathered to find replaced rows, so a large
-        first load followed by small ones is read without shuffling it.
+        Only the keys of runs after the first are gathered to find replaced rows.  While those runs
+        are small, so that each task can hold their keys, the table itself is not shuffled.
         """
         rows = read_runs(self.spark, self.path, self.schema)
         if upto is not None:
             rows = rows.where(F.col(RUN) <= int(upto))
-        first, last = rows.agg(F.min(RUN), F.max(RUN)).first()
-        if first == last:
+        sizes = dict(rows.groupBy(RUN).count().collect())
+        if len(sizes) < 2:
             return rows.drop(RUN)
+        first = min(sizes)
         loads = rows.where((F.col(RUN) > first) & F.col(self.key).isNotNull()).groupBy(self.key).agg(F.max(RUN).alias("_last"))
+        if sum(sizes.values()) - sizes[first] <= SENT_KEYS:
+            loads = F.broadcast(loads)
         return rows.join(loads, self.key, "left").where(
             F.col("_last").isNull() | (F.col(RUN) == F.col("_last"))).select(*self.schema.fieldNames())
