@@ -56,8 +56,8 @@ class SuffixAutomaton:
             state = self.link[state]
         return copy
 
-    def add(self, name: str, symbols: list[int]) -> None:
-        last, path = 0, []
+    def add(self, symbols: list[int]) -> None:
+        last = 0
         for symbol in symbols:
             if symbol in self.next[last]:
                 last = self._split(last, symbol)
@@ -69,18 +69,16 @@ class SuffixAutomaton:
                 if state >= 0:
                     self.link[new] = self._split(state, symbol)
                 last = new
-            path.append(last)
-        for end, state in enumerate(path, 1):
-            state = self._find(symbols[:end])
-            while state > 0:
-                self.ends[state].add((name, end))
-                state = self.link[state]
-
-    def _find(self, symbols: list[int]) -> int:
+
+    def mark(self, name: str, symbols: list[int]) -> None:
+        """Note where the runs of a sequence end. Adding a sequence splits states of earlier
+        ones, so this comes after all are added."""
         state = 0
-        for symbol in symbols:
-            state = self.next[state][symbol]
-        return state
+        for end, symbol in enumerate(symbols, 1):
+            state = inner = self.next[state][symbol]
+            while inner > 0:
+                self.ends[inner].add((name, end))
+                inner = self.link[inner]
 
     def matches(self, symbols: list[int], shortest: int) -> Iterator[tuple[int, int, int]]:
         """(end, length, state) of each match of at least `shortest` symbols that can't go on."""
@@ -104,8 +102,11 @@ def templates() -> tuple[SuffixAutomaton, np.ndarray, dict[str, int]]:
     hashed = {name: hashes_of(text) for name, text in TEMPLATES.items()}
     known = np.unique(np.concatenate([*hashed.values(), *map(hashes_of, PHRASES)]))
     automaton = SuffixAutomaton()
-    for name, hashes in hashed.items():
-        automaton.add(name, np.searchsorted(known, hashes).tolist())
+    numbered = {name: np.searchsorted(known, hashes).tolist() for name, hashes in hashed.items()}
+    for symbols in numbered.values():
+        automaton.add(symbols)
+    for name, symbols in numbered.items():
+        automaton.mark(name, symbols)
     return automaton, known, {name: len(h) for name, h in hashed.items()}
 
 

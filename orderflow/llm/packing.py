@@ -39,6 +39,7 @@ def serve(lengths: np.ndarray, source: np.ndarray, share: np.ndarray, deficit: n
         while room:
             open_queues = [s for s, q in enumerate(queues) if q]
             owed = share[open_queues]
+            owed = owed if owed.any() else np.ones(len(owed))
             deficit[open_queues] += room * owed / owed.sum()
             ready = [s for s in open_queues if deficit[s] > 0] or [max(open_queues, key=deficit.__getitem__)]
             for s in ready:
@@ -66,13 +67,18 @@ def sequence_starts(total: int, length: int) -> np.ndarray:
 
 
 def pack_documents(docs: DataFrame, vocabulary: str, length: int = 2048, end_id: int = 1, window: int = 64,
-                   bin_tokens: int = 4_000_000, text: str = "text", source: str = "source") -> DataFrame:
+                   bin_tokens: int = 4_000_000, text: str = "text", source: str = "source",
+                   mixture: dict[str, float] | None = None) -> DataFrame:
     """Pack all documents into sequences of at most `length` tokens, without padding.
 
     One row per piece: doc_id, start (its document's tokens before it), length, ids_crc32,
     doc_tokens, sequence_id, offset (in the sequence), token_ids. Null or empty texts give
     their `end_id`; a null source is a source of its own; repeated rows are packed each.
-    `window` counts the sequences over which the mixture is held."""
+    `window` counts the sequences over which the mixture is held.
+
+    `mixture` has the target share of each source (null: ""), by default its share of all tokens.
+    Once a source of a bin runs out, the others share its part by their targets; sources without a
+    target come last. All tokens are packed in any case."""
     named = docs.select(docs["doc_id"], F.coalesce(docs[source].cast("string"), F.lit("")).alias("source"),
                         docs[text].alias("text"))
     tokens = stored(token_table(named, vocabulary, end_id, "text", ["doc_id", "source"]), "tokens")
@@ -85,9 +91,14 @@ def pack_documents(docs: DataFrame, vocabulary: str, length: int = 2048, end_id:
     sizes = held.groupBy("bin").agg(F.sum("held").alias("size"))
     before = Window.partitionBy("source").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
     grid = held.join(sizes, "bin").join(shares, "source")
+    target = F.col("share")
+    if mixture is not None:
+        target = F.lit(0.0)
+        for name, part in mixture.items():
+            target = F.when(F.col("source") == name, float(part)).otherwise(target)
     quotas = grid.withColumn("owed", F.coalesce(
         F.sum(F.col("share") * F.col("size") - F.col("held")).over(before), F.lit(0.0)))
-    quotas = stored(quotas.select("bin", "source", "share", "owed"), "quotas")
+    quotas = stored(quotas.select("bin", "source", target.alias("share"), "owed"), "quotas")
 
     def pack(key: tuple, rows: pa.Table, quota: pa.Table) -> pa.Table:
         names = {s: i for i, s in enumerate(quota["source"].to_pylist())}

@@ -170,7 +170,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, examples: int = 4000) -> Qua
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """All columns of docs and `score`, the probability that the text is of good quality.
-    Null is empty text, which gets the score of a text without words."""
+    Null is empty text, which gets the score of a text without words. A column of docs named
+    `score` gives way to the new one."""
+    docs = docs.drop("score")
     shared, column = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index("text")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

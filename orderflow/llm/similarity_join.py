@@ -241,8 +241,7 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """The rows of docs without those that repeat or resemble an earlier one: of each group,
     the text of its least doc_id stays."""
     kept = similarity_groups(docs).where("first").select("row_key").distinct()
-    keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
-    rows = keyed.join(kept, "row_key", "left_semi")
+    # The row as one value, so that its columns may have any name.
+    keyed = docs.select(F.xxhash64("doc_id", "text").alias("row_key"), F.struct("*").alias("row"))
     repeat = F.row_number().over(Window.partitionBy("row_key").orderBy("row_key"))
-    return rows.withColumn("_repeat", repeat).where("_repeat = 1").select(*docs.columns)
-
+    return keyed.join(kept, "row_key", "left_semi").withColumn("repeat", repeat).where("repeat = 1").select("row.*")

@@ -261,7 +261,9 @@ def remove_repeated(docs: DataFrame, text: str = "text", length: int = LENGTH) -
 
     Windows are judged on the text as it came in, never across texts. Null stays null and
     counts as empty. Texts under `length` bytes stay. A character that loses some of its bytes
-    is dropped from the text; the digest is of the exact bytes."""
+    is dropped from the text; the digest is of the exact bytes. Columns of docs with the names of
+    new ones give way to them."""
+    docs = docs.drop("n_bytes", "n_removed", "n_spans", "kept_sha256")
     keyed = docs.withColumn("_row_key", F.xxhash64(*[c for c in ("doc_id", text) if c in docs.columns]))
     spans = repeated_spans(keyed.select(F.col("_row_key").alias("row_key"), F.col(text).alias("text")), length)
     joined = keyed.join(spans.withColumnRenamed("row_key", "_row_key").withColumnRenamed("spans", "_spans"), "_row_key", "left")

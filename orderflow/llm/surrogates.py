@@ -1,6 +1,6 @@
 """Replaces personal data by keyed surrogates of the same type and format.
 
-Email addresses, phone and card numbers, network addresses, secrets and titled names are
+Email addresses, phone, card and account numbers (IBAN), network addresses, secrets, cloud keys and titled names are
 found in whole texts, and so are all other mentions of those names in the same text, by any
 of their words. A surrogate is the next value on a keyed cycle through all values of
 the same shape, so the same value always gets the same surrogate, different values never
@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import functools
 import hashlib
+import ipaddress
 import re
 from collections.abc import Iterator
 
@@ -59,6 +60,9 @@ _NAME = rf"(?:{_LETTER}\.(?:[ -]?{_LETTER}\.)*|{_WORD}(?:-{_WORD})*)"
 #: An initial or a word of a name.
 NAME_PART = re.compile(rf"{_LETTER}\.|{_WORD}")
 PATTERNS = {
+    "cloud_key": r"\b(?:AKIA|ASIA|AIza|gh[oprsu]_|github_pat_|xox[abprs]-|sk_live_)(?P<cloud_key_value>[\w-]{16,})",
+    "iban": r"\b[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?\b",
+    "ipv6": r"(?<![\w:.])(?=[\da-fA-F:]*\d)[\da-fA-F]{0,4}(?::[\da-fA-F]{0,4}){3,7}(?![\w:])",
     "email": r"(?<![\w.%+-])[\w.%+-]++@[\w-]+(?:\.[\w-]+)*\.[^\W\d_]{2,}",
     "secret": r"(?i:\b(?:token|secret|password|passwd|api[_-]?key|access[_-]?key)\b[\"']?\s*[:=]\s*[\"']?)(?P<secret_value>[\w/+~.-]{8,})|\b(?=[a-f]*\d)[0-9a-f]{32,}\b",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)",
@@ -136,6 +140,36 @@ def _address(value: str, key: str) -> str:
     return ".".join(map(str, _cycle(1 << 32, f"{key}/ip").after(number).to_bytes(4)))
 
 
+def _long_address(value: str, key: str) -> str:
+    return str(ipaddress.IPv6Address(_cycle(1 << 128, f"{key}/ipv6").after(int(ipaddress.IPv6Address(value)))))
+
+
+def is_long_address(value: str) -> bool:
+    """Whether this is an IPv6 address of three groups or more; with fewer, it may be a slice in code."""
+    try:
+        ipaddress.IPv6Address(value)
+    except ValueError:
+        return False
+    return sum(map(bool, value.split(":"))) > 2
+
+
+def iban_remainder(account: str) -> int:
+    """What dividing by 97 leaves; 1 for a right account number. No blanks."""
+    return int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97
+
+
+def _iban(value: str, key: str) -> str:
+    """Another account of the same country and length, with right check digits."""
+    plain = value.replace(" ", "")
+    country, account = plain[:2], next_of_shape(plain[4:], f"{key}/iban/{plain[:2]}")
+    rest = iter(f"{country}{98 - iban_remainder(country + '00' + account):02}{account}")
+    return "".join(c if c == " " else next(rest) for c in value)
+
+
+#: What a match must pass besides its pattern.
+PROVEN = {"iban": lambda value: iban_remainder(value.replace(" ", "")) == 1, "ipv6": is_long_address}
+
+
 def _name(word: str, key: str) -> str:
     """A given name of the lists becomes another of its list, any other word stays outside them."""
     listed = word.capitalize()
@@ -155,6 +189,10 @@ def surrogate(kind: str, value: str, key: str) -> str:
         return _numbers(value, key, kind)
     if kind == "ip":
         return _address(value, key)
+    if kind == "ipv6":
+        return _long_address(value, key)
+    if kind == "iban":
+        return _iban(value, key)
     if kind == "email":
         body, dot, top = value.rpartition(".")
         return next_of_shape(body, f"{key}/email") + dot + top
@@ -183,6 +221,9 @@ def _patterned(text: str) -> Iterator[tuple[str, int, int]]:
     at = 0
     while m := ENTITY.search(text, at):
         kind = next(k for k in PATTERNS if m[k] is not None)
+        if kind in PROVEN and not PROVEN[kind](m[0]):
+            at = m.start() + 2
+            continue
         group = f"{kind}_value" if f"{kind}_value" in m.groupdict() and m[f"{kind}_value"] else kind
         start, end = m.span(group)
         at = m.end()
@@ -241,8 +282,10 @@ FOUND = pa.list_(pa.struct([("type", pa.string()), ("value", pa.string()), ("sur
 def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """All columns of docs, the text with surrogates in place of personal data, and `replaced`:
     an array of (type, value, surrogate) in order. Null text stays null with an empty array.
+    A column of docs named `replaced` gives way to the new one.
 
     `key` is secret: who has it can turn surrogates back. Drop `replaced` before publishing."""
+    docs = docs.drop("replaced")
     column = docs.columns.index(text)
 
     def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
