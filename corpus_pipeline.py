@@ -23,10 +23,16 @@ def _as_documents(rows: DataFrame, docs: DataFrame) -> DataFrame:
     return rows.select(*docs.columns)
 
 
+def _unnamed(docs: DataFrame) -> DataFrame:
+    """docs with other names for the columns that no stage needs, so that they can't clash with new ones."""
+    return docs.toDF(*[c if c in ("doc_id", "text") else f"column_{i}" for i, c in enumerate(docs.columns)])
+
+
 def drop_poor_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Without the documents that the quality classifier rejects."""
-    scored = quality_classifier.score_quality(docs, queries.quality_model(spark, folder))
-    return scored.where(F.col("score") >= queries.ACCEPT).select(*docs.columns)
+    plain = _unnamed(docs)
+    scored = quality_classifier.score_quality(plain, queries.quality_model(spark, folder))
+    return scored.where(F.col("score") >= queries.ACCEPT).select(*plain.columns).toDF(*docs.columns)
 
 
 def drop_similar_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -36,12 +42,16 @@ def drop_similar_texts(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Texts without the long passages that stand elsewhere too."""
-    return _as_documents(substring_dedup.remove_repeated(docs, length=PASSAGE), docs)
+    plain = _unnamed(docs)
+    cut = substring_dedup.remove_repeated(plain, length=PASSAGE)
+    return _as_documents(cut.select(*plain.columns).toDF(*docs.columns), docs)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Texts with surrogates in place of personal data."""
-    return _as_documents(surrogates.replace_personal_data(docs, queries.SURROGATE_KEY), docs)
+    plain = _unnamed(docs)
+    replaced = surrogates.replace_personal_data(plain, queries.SURROGATE_KEY)
+    return _as_documents(replaced.select(*plain.columns).toDF(*docs.columns), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
