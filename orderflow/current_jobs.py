@@ -46,8 +46,7 @@ def _products(spark: SparkSession, folder: str, kept_in: str | None, deliveries:
     raw = RawTables.load(spark, folder)
     numbers = batch_numbers(raw.batches)
     table = order_products.published(spark, f"{jobs.workspace(spark, kept_in).root}/order_products")
-    for upto in deliveries or sorted({jobs.FIRST_LOAD_UPTO, *numbers[-1:]}):
-        order_products.bring_up_to(table, raw, upto)
+    order_products.bring_up_to(table, raw, *(deliveries or [jobs.FIRST_LOAD_UPTO, *numbers[-1:]]))
     return table
 
 

@@ -7,6 +7,7 @@ remaining values, so it depends neither on arrival order nor on repeats.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from orderflow.functions.expressions import revenue_impact
 from orderflow.operators.incremental import latest_per_key
 from orderflow.operators.joins import hot_key_join
-from orderflow.schemas import RAW_KEYS, RAW_SCHEMAS
+from orderflow.schemas import ORDER_PRODUCT, RAW_KEYS, RAW_SCHEMAS
 from orderflow.sources.raw import RawTables
 
 # Values that break ties after updated_ts and etl_nr, where table order is not meant.
@@ -76,13 +77,19 @@ def order_products(current: RawTables) -> DataFrame:
     neither versions nor payments multiply anything."""
     orders = current.orders.select("order_id", "customer_id", "order_date", "order_status")
     known = hot_key_join(orders, current.customers.select("customer_id", "country_code"), "customer_id")
-    paid = current.payments.groupBy("order_id").agg(
-        F.max(F.struct("payment_ts", "payment_id", "payment_status")).alias("last")).select("order_id", "last.payment_status")
-    lines = current.items.groupBy("order_id", "product_code").agg(
+    return with_products(known, current.items, current.payments, lambda owner, rows, how: owner.join(rows, "order_id", how)).select(
+        *ORDER_PRODUCT.fieldNames())
+
+
+def with_products(known: DataFrame, items: DataFrame, payments: DataFrame,
+                  add: Callable[[DataFrame, DataFrame, str], DataFrame]) -> DataFrame:
+    """The rows of :func:`order_products` for orders ``known`` with their customer's country.  ``add``
+    joins what belongs to an order.  All steps are partitioned by order, so each table is shuffled once."""
+    paid = add(known, payments, "left").groupBy(*known.columns).agg(
+        F.max(F.struct("payment_ts", "payment_id", "payment_status")).alias("last")).select(*known.columns, "last.payment_status")
+    lines = add(paid, items, "inner").groupBy(*paid.columns, "product_code").agg(
         F.sum("quantity").alias("quantity"), F.sum("amount").cast("decimal(22,2)").alias("line_amount"))
-    return lines.join(known, "order_id").join(paid, "order_id", "left").select(
-        "order_id", "product_code", "customer_id", "country_code", "order_date", "order_status", "quantity", "line_amount",
-        "payment_status", revenue_impact("order_status", "payment_status").alias("revenue_impact_status"))
+    return lines.withColumn("revenue_impact_status", revenue_impact("order_status", "payment_status"))
 
 
 def _billed(current: RawTables) -> DataFrame:

@@ -8,6 +8,7 @@ last completed run that affected it.  :class:`UpsertedRuns` is for runs that onl
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -21,11 +22,15 @@ RUN = "run"
 SENT_KEYS = 500_000
 
 
+def write_runs(rows: DataFrame, path: str, runs: list[int]) -> DataFrame:
+    """Store ``rows``, each in the partition that its column ``run`` names; returns them read back."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(RUN).parquet(path)
+    return read_runs(rows.sparkSession, path, rows.drop(RUN).schema).where(F.col(RUN).isin([int(r) for r in runs]))
+
+
 def write_run(rows: DataFrame, path: str, run: int) -> DataFrame:
     """Store ``rows`` as partition ``run`` of the table at ``path``; returns them read back."""
-    (rows.withColumn(RUN, F.lit(int(run)).cast("long")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(RUN).parquet(path))
-    return read_runs(rows.sparkSession, path, rows.schema).where(F.col(RUN) == int(run)).drop(RUN)
+    return write_runs(rows.withColumn(RUN, F.lit(int(run)).cast("long")), path, [run]).drop(RUN)
 
 
 def read_runs(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -52,9 +57,22 @@ class KeyedRuns:
     def write(self, run: int, affected: DataFrame, build: Callable[[DataFrame], DataFrame]) -> None:
         """Recompute the rows of the ``affected`` keys with ``build(keys)``.  Readers see the run
         once all of it is stored."""
-        keys = write_run(affected.select(*self.keys), f"{self.path}/affected", run)
-        write_run(build(keys).select(*self.schema.fieldNames()), f"{self.path}/rows", run)
-        write_run(self.spark.range(1).select(F.lit(True).alias("done")), f"{self.path}/completed", run)
+        number = F.lit(int(run)).cast("long")
+        self.write_all([run], affected.withColumn(RUN, number), lambda keys: build(keys.drop(RUN)).withColumn(RUN, number))
+
+    def write_all(self, runs: list[int], affected: DataFrame, build: Callable[[DataFrame], DataFrame]) -> None:
+        """Several runs in one pass: ``affected`` and what ``build(keys)`` returns name each row's run."""
+        keys = write_runs(affected.select(*self.keys, RUN), f"{self.path}/affected", runs)
+        write_runs(build(keys).select(*self.schema.fieldNames(), RUN), f"{self.path}/rows", runs)
+        # In order, so that after a stop no run is missing before the last completed one.
+        for run in sorted(runs):
+            write_run(self.spark.range(1).select(F.lit(True).alias("done")), f"{self.path}/completed", run)
+
+    def keep(self, rows: DataFrame, name: str) -> DataFrame:
+        """Store rows that the runs being written share, in a new folder; returns them read back."""
+        path = f"{self.path}/shared/{name}-{uuid.uuid4().hex}"
+        rows.write.parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
 
     def affected(self) -> DataFrame:
         """The keys that each completed run affected, with the run."""

@@ -98,6 +98,20 @@ def test_orders_and_products_follow_each_delivery(spark):
     assert Counter(copy.values()) == Counter(tuple(r) for r in want)
 
 
+@pytest.mark.parametrize("report", [published.changes])
+def test_deliveries_taken_in_together_or_one_by_one(spark, report):
+    """One pass over the history stores every delivery as its own run, also after an earlier one."""
+    raw = _frames(spark, _raw_rows(5))
+    found = []
+    for steps in ([(1, 2, 3, 4)], [(1,), (2, 3, 4)], [(1,), (2,), (3,), (4,)]):
+        table = published.published(spark, tempfile.mkdtemp(prefix="products-"))
+        for runs in steps:
+            published.bring_up_to(table, raw, *runs)
+        assert {r.run for r in table.completed().collect()} == {1, 2, 3, 4}
+        found.append(Counter(report(table).collect()))
+    assert found[0] and found[0] == found[1] == found[2]
+
+
 def test_a_stopped_run_is_not_seen_and_is_repeated(spark):
     raw = _frames(spark, _raw_rows(4))
     table = published.published(spark, tempfile.mkdtemp(prefix="products-"))
