@@ -98,7 +98,7 @@ def test_orders_and_products_follow_each_delivery(spark):
     assert Counter(copy.values()) == Counter(tuple(r) for r in want)
 
 
-@pytest.mark.parametrize("report", [published.changes])
+@pytest.mark.parametrize("report", [published.changes, published.restatement])
 def test_deliveries_taken_in_together_or_one_by_one(spark, report):
     """One pass over the history stores every delivery as its own run, also after an earlier one."""
     raw = _frames(spark, _raw_rows(5))
