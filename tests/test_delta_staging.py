@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderflow.operators.incremental import upsert_by_key
+from orderflow.operators.marts import kept_by_key
 from orderflow.plans.staging import STAGED, stage_table, staged_table
 from orderflow.sources.raw import RawTables
 from orderflow.sources.runs import RUN, UpsertedRuns, read_runs
@@ -43,3 +44,21 @@ def test_a_small_delivery_writes_few_rows(spark, data_dir, store, raw_name):
     assert sizes.get(2, 0) < sizes[1] / 4
     again = stage_table(store, raw, raw_name, 2, last, since=before_last).stored
     assert Counter(stored) == Counter(again.collect()), "a repeated load changes nothing"
+
+
+def test_readers_look_up_replaced_keys_only(spark, tmp_path):
+    """A later run that brings mostly new keys stores just those that it replaces."""
+    schema = spark.createDataFrame([], ROWS).schema
+    table = UpsertedRuns(spark, str(tmp_path / "t"), schema, "id")
+    table.write(1, spark.range(100).selectExpr("id", "'a' value"))
+    table.write(2, spark.range(98, 500).selectExpr("id", "'b' value"))
+    assert {r.id for r in spark.read.parquet(f"{table.path}_replaced").collect()} == {98, 99}
+    assert dict(table.read().groupBy("value").count().collect()) == {"a": 98, "b": 402}
+
+
+def test_kept_rows_are_those_without_a_key_or_gone_from_the_rebuild(spark):
+    stored = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (None, "d"), (3, "e")], ROWS)
+    absent = []
+    kept = kept_by_key(stored, spark.createDataFrame([(2, "x"), (3, "y"), (None, "z")], ROWS), ["id"], lambda keys: absent.append(keys) or keys)
+    assert Counter(map(tuple, kept.collect())) == Counter([(1, "a"), (1, "b"), (None, "d")])
+    assert absent[0].columns == ["id"] and absent[0].count() == 1
