@@ -11,7 +11,7 @@ from orderflow.operators.incremental import upsert_by_key
 from orderflow.operators.marts import kept_by_key
 from orderflow.plans.staging import STAGED, stage_table, staged_table
 from orderflow.sources.raw import RawTables
-from orderflow.sources.runs import RUN, UpsertedRuns, read_runs
+from orderflow.sources.runs import RUN, UpsertedRuns, of_keys, read_runs
 
 ROWS = "id long, value string"
 
@@ -28,6 +28,7 @@ def test_upserted_runs_equal_successive_upserts(spark, tmp_path):
         table.write(run, load)
         expected = upsert_by_key(expected, load, ["id"])
         assert Counter(table.read().collect()) == Counter(expected.collect()), run
+        assert table.count(upto=run) == expected.count()
     assert Counter(map(tuple, table.read(upto=2).collect())) == Counter(loads[0])
     table.write(5, spark.createDataFrame(loads[4], schema))
     assert Counter(table.read().collect()) == Counter(expected.collect()), "a repeated run replaces what it had written"
@@ -56,6 +57,19 @@ def test_readers_look_up_replaced_keys_only(spark, tmp_path):
     assert dict(table.read().groupBy("value").count().collect()) == {"a": 98, "b": 402}
 
 
+def test_stored_rows_are_not_shuffled_for_the_keys_of_a_delivery(spark):
+    """However large the stored table is, only the delivery's keys are moved."""
+    stored, news = spark.range(1000).withColumn("value", F.lit("a")), spark.createDataFrame([(1,), (1,), (5,), (2000,)], "id long")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = of_keys(stored, news)
+        assert {r.id for r in found.collect()} == {1, 5}
+        assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_kept_rows_are_those_without_a_key_or_gone_from_the_rebuild(spark):
     stored = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (None, "d"), (3, "e")], ROWS)
     absent = []
