@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from orderflow.operators.incremental import upsert_by_key
 from orderflow.operators.marts import kept_by_key
+from orderflow.jobs import two_run_load
 from orderflow.plans.staging import STAGED, stage_table, staged_table
 from orderflow.sources.raw import RawTables
 from orderflow.sources.runs import RUN, UpsertedRuns, of_keys, read_runs
@@ -76,3 +77,12 @@ def test_kept_rows_are_those_without_a_key_or_gone_from_the_rebuild(spark):
     kept = kept_by_key(stored, spark.createDataFrame([(2, "x"), (3, "y"), (None, "z")], ROWS), ["id"], lambda keys: absent.append(keys) or keys)
     assert Counter(map(tuple, kept.collect())) == Counter([(1, "a"), (1, "b"), (None, "d")])
     assert absent[0].columns == ["id"] and absent[0].count() == 1
+
+
+def test_published_sales_are_the_stored_rollup_and_the_orders_it_lacks(spark, data_dir):
+    load = two_run_load(spark, f"{data_dir}/sf0.001")
+    published = load.publish_sales("upsert")
+    rebuilt = load.store.read("int_sales_order_run2")
+    assert set(load.store.folders("int_sales_order_run2")) < set(load.store.folders("tgt_sales")), "linked, not computed or written again"
+    expected = upsert_by_key(load.rollup(1), rebuilt, ["order_id"])
+    assert Counter(published.collect()) == Counter(expected.select(*published.columns).collect())
