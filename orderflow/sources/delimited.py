@@ -17,6 +17,9 @@ from pyspark.sql import types as T
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
+#: Most records in a file.  One task reads a compressed file whole.
+FILE_RECORDS = 1_000_000
+
 
 def _options(sep: str) -> dict[str, str]:
     if len(sep) != 1 or sep in "\r\n":
@@ -58,13 +61,14 @@ class WrittenRecords:
 
 def write_records(df: DataFrame, path: str, reject_path: str, keys: list[str], values: list[str],
                   sep: str = "|") -> WrittenRecords:
-    """Write ``df`` as records (keys, then values) to ``path``, and rows that
-    cannot be written safely to ``reject_path`` as Parquet."""
+    """Write ``df`` as records (keys, then values) to gzip files in ``path``, and
+    rows that cannot be written safely to ``reject_path`` as Parquet."""
     ordered = df.select(*keys, *values)
     bad = unsafe_text(ordered.schema, sep)
     flagged = ordered.withColumn("_bad", bad)
     flagged.filter(F.col("_bad")).drop("_bad").write.mode("errorifexists").parquet(reject_path)
-    flagged.filter(~F.col("_bad")).drop("_bad").write.mode("errorifexists").options(**_options(sep)).csv(path)
+    flagged.filter(~F.col("_bad")).drop("_bad").write.mode("errorifexists").options(
+        **_options(sep), compression="gzip", maxRecordsPerFile=FILE_RECORDS).csv(path)
     spark = df.sparkSession
     return WrittenRecords(spark.read.options(**_options(sep)).schema(ordered.schema).csv(path).count(),
                           spark.read.parquet(reject_path).count())

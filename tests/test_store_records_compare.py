@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
+import gzip
 import tempfile
 from decimal import Decimal as D
 
@@ -10,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderflow.operators.reconcile import keyed_compare
+from orderflow.sources import delimited
 from orderflow.sources.delimited import read_records, write_records
 
 
@@ -49,6 +52,15 @@ def test_records_round_trip(spark):
     assert sorted(r.k for r in spark.read.parquet(f"{base}/rejects").collect()) == [3, 4]
 
 
+def test_records_are_compressed_in_files_of_bounded_length(spark, monkeypatch):
+    monkeypatch.setattr(delimited, "FILE_RECORDS", 40)
+    base = tempfile.mkdtemp(prefix="records-")
+    write_records(spark.range(100).coalesce(1).selectExpr("id k", "'x' name"), f"{base}/data", f"{base}/rejects", ["k"], ["name"])
+    files = [gzip.open(f, "rt").read().splitlines() for f in sorted(glob.glob(f"{base}/data/part-*"))]
+    assert [len(f) for f in files] == [40, 40, 20]
+    assert [line for f in files for line in f] == [f"{k}|x" for k in range(100)]
+
+
 def test_compare_finds_missing_and_duplicates(spark):
     schema = "k long, p string, v long, w string"
     src = spark.createDataFrame([(1, "a", 1, "x"), (1, "a", 1, "x"), (2, None, 5, None), (3, "c", 7, "y")], schema)
