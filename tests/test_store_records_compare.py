@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from orderflow.operators.reconcile import keyed_compare
 from orderflow.sources import delimited
 from orderflow.sources.delimited import read_records, write_records
+from orderflow.sources.runs import write_run
 
 
 def test_failed_write_leaves_previous_version(spark, store):
@@ -35,6 +36,14 @@ def test_append_and_overwrite_versions(spark, store):
     assert again.read("t").count() == 1 and again.version("t") == 3
 
 
+def test_stored_tables_are_compressed(spark, store):
+    store.write("t", spark.range(3))
+    store.link("u", ["t"], new_rows=spark.range(3, 5))
+    write_run(spark.range(3), f"{store.root}/runs", 1)
+    files = glob.glob(f"{store.root}/[tur]*/**/*.parquet", recursive=True)
+    assert len(files) > 2 and all(".zstd." in f for f in files)
+
+
 def test_records_round_trip(spark):
     # Made-up rows: a NULL, an empty string, text with the separator and with a line break.
     schema = "k long, name string, amount decimal(12,2), ts timestamp_ntz, d date"
